@@ -107,25 +107,42 @@ def ordered_fill(
         carry_cols += [f"{c}__cin", f"{c}__cout"]
     carries = F.broadcast(edges.select(*carry_cols))
 
-    joined = rows.join(carries, on=[_B, *part], how="left")
-    gpos = F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_P)
+    joined = rows.join(carries, on=[_B, *part], how="left").withColumn(
+        "__g", F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_P)
+    )
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
     onward = local.rowsBetween(0, Window.unboundedFollowing)
+    # Previous and next non-null (position, value) inside the bucket, as flat columns.
+    inner = {}
+    for c in cols:
+        valid_pos = F.when(F.col(c).isNotNull(), F.col("__g"))
+        inner[f"{c}__pp"] = F.last(valid_pos, ignorenulls=True).over(upto)
+        inner[f"{c}__pv"] = F.last(F.col(c), ignorenulls=True).over(upto)
+        inner[f"{c}__np"] = F.first(valid_pos, ignorenulls=True).over(onward)
+        inner[f"{c}__nv"] = F.first(F.col(c), ignorenulls=True).over(onward)
+    joined = joined.withColumns(inner)
+    # Fall back to the carries from neighbouring buckets.
+    edge = {}
+    for c in cols:
+        has_prev = F.col(f"{c}__pp").isNotNull()
+        has_next = F.col(f"{c}__np").isNotNull()
+        edge[f"{c}__pp"] = F.when(has_prev, F.col(f"{c}__pp")).otherwise(F.col(f"{c}__cin")["p"])
+        edge[f"{c}__pv"] = F.when(has_prev, F.col(f"{c}__pv")).otherwise(F.col(f"{c}__cin")["v"])
+        edge[f"{c}__np"] = F.when(has_next, F.col(f"{c}__np")).otherwise(F.col(f"{c}__cout")["p"])
+        edge[f"{c}__nv"] = F.when(has_next, F.col(f"{c}__nv")).otherwise(F.col(f"{c}__cout")["v"])
+    joined = joined.withColumns(edge)
     out = {}
     for c in cols:
-        here = F.when(F.col(c).isNotNull(), F.struct(gpos.alias("p"), F.col(c).alias("v")))
-        prev = F.coalesce(F.last(here, ignorenulls=True).over(upto), F.col(f"{c}__cin"))
-        nxt = F.coalesce(F.first(here, ignorenulls=True).over(onward), F.col(f"{c}__cout"))
+        pp, pv, np_, nv = (F.col(f"{c}__{k}") for k in ("pp", "pv", "np", "nv"))
         if method == "linear":
-            span = (nxt["p"] - prev["p"]).cast("double")
-            interp = prev["v"] + (nxt["v"] - prev["v"]) * (gpos - prev["p"]).cast("double") / span
+            interp = pv + (nv - pv) * (F.col("__g") - pp).cast("double") / (np_ - pp).cast("double")
             out[c] = (
                 F.when(F.col(c).isNotNull(), F.col(c))
-                .when(prev.isNotNull() & nxt.isNotNull(), interp)
-                .otherwise(F.coalesce(prev["v"], nxt["v"]))
+                .when(pp.isNotNull() & np_.isNotNull(), interp)
+                .otherwise(F.coalesce(pv, nv))
             )
         else:
-            out[c] = F.coalesce(F.col(c), prev["v"], nxt["v"])
+            out[c] = F.coalesce(F.col(c), pv, nv)
     filled = joined.withColumns(out)
     return filled.select(*df.columns)
 

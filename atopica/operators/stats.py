@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atopica.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def describe(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per column: n, mean, sample deviation, min, quartiles and max over non-null values."""
