@@ -37,6 +37,7 @@ def top_k_per_group(
 
 def latest_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` values per group, as a map-side-combined aggregate."""
+    columns = [c for c in columns if c not in group_by]
     row = F.struct(*[F.col(c) for c in columns])
     key = F.struct(*[F.col(c) for c in order_by])
     picked = df.groupBy(*group_by).agg(F.max_by(row, key).alias("__row"))
