@@ -25,18 +25,32 @@ def text_to_number(text) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn`` as a lambda variable.
+
+    Expressions that refer to one costly sub-expression several times (a parsed JSON value, a
+    variant field) would otherwise have that sub-expression copied into every reference when
+    Spark merges projections; binding it keeps the work and the plan linear.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
+NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+
+
 def variant_number(v, path: str) -> Column:
     """A JSON field read as a number: JSON numbers as they are, strings only when plain decimals.
 
     Booleans, objects, arrays, other text and null give null.
     """
-    item = F.try_variant_get(col_of(v), path, "variant")
-    kind = F.schema_of_variant(item)
-    numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-    return (
-        F.when(kind == "STRING", text_to_number(F.try_variant_get(item, "$", "string")))
-        .when(numeric, nan_to_null(F.try_variant_get(item, "$", "double")))
-    )
+
+    def read(item: Column) -> Column:
+        kind = F.schema_of_variant(item)
+        return F.when(kind == "STRING", text_to_number(F.try_variant_get(item, "$", "string"))).when(
+            kind.rlike(NUMERIC_VARIANT), nan_to_null(F.try_variant_get(item, "$", "double"))
+        )
+
+    return bind(F.try_variant_get(col_of(v), path, "variant"), read)
 
 
 def clip(c, lo, hi) -> Column:

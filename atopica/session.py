@@ -20,11 +20,14 @@ from pyspark.sql import SparkSession
 STORAGE_CONF = "atopica.storage.dir"
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "atopica") -> SparkSession:
+def build_session(
+    master: str = "local[*]", partitions: int = 8, app: str = "atopica", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, adaptive execution, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

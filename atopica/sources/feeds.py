@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atopica.functions.numbers import variant_number
+from atopica.functions.numbers import bind, variant_number
 from atopica.functions.times import forecast_timestamp, hour24_timestamp
 
 
@@ -161,17 +161,22 @@ def _as_int(v: Column) -> Column:
 
 def pollen_grade(payload: Column) -> Column:
     """Grade of a pollen response: first item's first truthy of h0, today, value, as an integer."""
-    v = F.try_parse_json(payload)
-    items = _get(v, "$.response.body.items")
-    item_field = _get(v, "$.response.body.items.item")
-    first = F.coalesce(
-        _get(v, "$.response.body.items.item[0]"),
-        F.when(_kind(item_field).startswith("OBJECT"), item_field),
-        F.when(_kind(items).startswith("ARRAY"), _get(v, "$.response.body.items[0]")),
-    )
-    fields = [_get(first, f"$.{f}") for f in ("h0", "today", "value")]
-    chosen = F.when(_truthy(fields[0]), fields[0]).when(_truthy(fields[1]), fields[1]).when(_truthy(fields[2]), fields[2])
-    return _as_int(chosen)
+
+    def from_payload(v: Column) -> Column:
+        items = _get(v, "$.response.body.items")
+        item_field = _get(v, "$.response.body.items.item")
+        return F.coalesce(
+            _get(v, "$.response.body.items.item[0]"),
+            F.when(_kind(item_field).startswith("OBJECT"), item_field),
+            F.when(_kind(items).startswith("ARRAY"), _get(v, "$.response.body.items[0]")),
+        )
+
+    def from_item(first: Column) -> Column:
+        candidates = F.array(*[_get(first, f"$.{f}") for f in ("h0", "today", "value")])
+        return F.filter(candidates, _truthy)[0]
+
+    chosen = bind(bind(F.try_parse_json(payload), from_payload), from_item)
+    return bind(chosen, _as_int)
 
 
 POLLEN_SPECIES = ("pine", "oak", "birch", "mugwort")
