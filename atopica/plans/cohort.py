@@ -229,3 +229,106 @@ def exact_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed=42) ->
 def bootstrap_draws(spark: SparkSession, data_dir: str, rounds: int = 50, seed=42) -> DataFrame:
     """Per round, N draws with replacement from the N rhinitis subjects, as weights."""
     return sampling.bootstrap_weights(_subjects(spark, data_dir), "SUBJECT_ID", rounds, seed)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+RHINITIS_FEATURES_SQL = """
+SELECT *,
+  CASE WHEN ASTHMA_START IS NOT NULL THEN 'rhinitis_asthma'
+       WHEN ATOPIC_DERM_START IS NOT NULL THEN 'rhinitis_eczema'
+       ELSE 'rhinitis_only' END AS segment,
+  (ASTHMA_START IS NOT NULL)::INT AS has_asthma,
+  (ATOPIC_DERM_START IS NOT NULL)::INT AS has_atopic_derm,
+  ((PEANUT_ALG_START IS NOT NULL)::INT + (MILK_ALG_START IS NOT NULL)::INT + (EGG_ALG_START IS NOT NULL)::INT
+   + (WHEAT_ALG_START IS NOT NULL)::INT + (SHELLFISH_ALG_START IS NOT NULL)::INT) AS food_allergy_count,
+  (PEANUT_ALG_START IS NOT NULL OR MILK_ALG_START IS NOT NULL OR EGG_ALG_START IS NOT NULL
+   OR WHEAT_ALG_START IS NOT NULL OR SHELLFISH_ALG_START IS NOT NULL)::INT AS has_food_allergy,
+  ALLERGIC_RHINITIS_START AS rhinitis_onset_age,
+  CASE WHEN ALLERGIC_RHINITIS_END - ALLERGIC_RHINITIS_START < 0 THEN 0.0
+       ELSE ALLERGIC_RHINITIS_END - ALLERGIC_RHINITIS_START END AS rhinitis_duration,
+  coalesce(least(PEANUT_ALG_START, MILK_ALG_START, EGG_ALG_START, WHEAT_ALG_START, SHELLFISH_ALG_START) < ATOPIC_DERM_START
+           AND ATOPIC_DERM_START < ALLERGIC_RHINITIS_START, false)::INT AS atopic_march,
+  coalesce(GENDER_FACTOR = 'S1 - Female', false)::INT AS is_female
+FROM cohort WHERE ALLERGIC_RHINITIS_START IS NOT NULL
+"""
+
+RULE_SEGMENTS_SQL = f"SELECT SUBJECT_ID, segment FROM ({RHINITIS_FEATURES_SQL})"
+
+SEGMENT_SIZES_SQL = f"""
+WITH r AS ({RHINITIS_FEATURES_SQL}),
+s AS (SELECT * FROM (VALUES ('rhinitis_asthma'), ('rhinitis_eczema'), ('rhinitis_only')) t(segment)),
+c AS (SELECT segment, count(*) AS n FROM r GROUP BY segment),
+t AS (SELECT count(*) AS total FROM r)
+SELECT s.segment, coalesce(c.n, 0)::BIGINT AS n,
+       CASE WHEN t.total > 0 THEN round_even(coalesce(c.n, 0) * 100.0::DOUBLE / t.total, 1) END AS pct
+FROM s LEFT JOIN c USING (segment) CROSS JOIN t
+"""
+
+SEGMENT_FEATURE_MEANS_SQL = f"""
+SELECT segment, count(*)::BIGINT AS n,
+  round_even(avg(has_asthma::DOUBLE), 3) AS has_asthma_mean,
+  round_even(avg(has_atopic_derm::DOUBLE), 3) AS has_atopic_derm_mean,
+  round_even(avg(has_food_allergy::DOUBLE), 3) AS has_food_allergy_mean,
+  round_even(avg(food_allergy_count::DOUBLE), 3) AS food_allergy_count_mean,
+  round_even(avg(rhinitis_onset_age), 3) AS rhinitis_onset_age_mean,
+  round_even(avg(rhinitis_duration), 3) AS rhinitis_duration_mean,
+  round_even(avg(atopic_march::DOUBLE), 3) AS atopic_march_mean,
+  round_even(avg(is_female::DOUBLE), 3) AS is_female_mean
+FROM ({RHINITIS_FEATURES_SQL}) GROUP BY segment
+"""
+
+SEGMENT_FEATURE_SUMMARY_SQL = f"""
+SELECT segment,
+  round_even(avg(rhinitis_onset_age), 2) AS rhinitis_onset_age_mean,
+  round_even(stddev_samp(rhinitis_onset_age), 2) AS rhinitis_onset_age_std,
+  round_even(avg(rhinitis_duration), 2) AS rhinitis_duration_mean,
+  round_even(stddev_samp(rhinitis_duration), 2) AS rhinitis_duration_std,
+  round_even(avg(food_allergy_count::DOUBLE), 2) AS food_allergy_count_mean,
+  round_even(stddev_samp(food_allergy_count::DOUBLE), 2) AS food_allergy_count_std
+FROM ({RHINITIS_FEATURES_SQL}) GROUP BY segment
+"""
+
+COHORT_PREVALENCE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS condition, count(*)::BIGINT AS n_total, count({name}_START)::BIGINT AS n_with, "
+        f"CASE WHEN count(*) > 0 THEN count({name}_START) / count(*) END AS share FROM cohort"
+        for name in ["ALLERGIC_RHINITIS", "ASTHMA", "ATOPIC_DERM"] + [f"{a}_ALG" for a in ALLERGENS]
+    ]
+    + [
+        "SELECT 'ANY_FOOD', count(*)::BIGINT, count_if("
+        + " OR ".join(f"{a}_ALG_START IS NOT NULL" for a in ALLERGENS)
+        + ")::BIGINT, CASE WHEN count(*) > 0 THEN count_if("
+        + " OR ".join(f"{a}_ALG_START IS NOT NULL" for a in ALLERGENS)
+        + ") / count(*) END FROM cohort"
+    ]
+)
+
+FEATURE_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c})::BIGINT AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM cohort"
+    for c in DESCRIBED_AGES
+)
+
+CLEANING_FUNNEL_SQL = """
+WITH s2 AS (SELECT * FROM cohort WHERE ALLERGIC_RHINITIS_START IS NOT NULL),
+s3 AS (SELECT * FROM s2 WHERE GENDER_FACTOR IS NOT NULL AND AGE_START_YEARS IS NOT NULL),
+s4 AS (SELECT SUBJECT_ID, min(ALLERGIC_RHINITIS_START) AS onset FROM s3 GROUP BY SUBJECT_ID)
+SELECT 1 AS stage, 'all' AS stage_name, (SELECT count(*) FROM cohort)::BIGINT AS rows
+UNION ALL SELECT 2, 'rhinitis', (SELECT count(*) FROM s2)::BIGINT
+UNION ALL SELECT 3, 'complete', (SELECT count(*) FROM s3)::BIGINT
+UNION ALL SELECT 4, 'first_per_subject', (SELECT count(*) FROM s4)::BIGINT
+UNION ALL SELECT 5, 'plausible_age', (SELECT count(*) FROM s4 WHERE onset > 0 AND onset < 120)::BIGINT
+"""
+
+GENDER_KEY_SQL = """CASE
+  WHEN {g} IN ('0', 'M', 'male') THEN 'Male'
+  WHEN {g} IN ('1', 'F', 'female') THEN 'Female'
+  WHEN regexp_matches({g}, '^S[0-9]+ - (Male|Female)$') THEN regexp_extract({g}, '^S[0-9]+ - (Male|Female)$', 1)
+  ELSE {g} END"""
+
+DEMOGRAPHIC_KEYS_SQL = f"""
+SELECT SUBJECT_ID, round_even(AGE_START_YEARS, 0)::BIGINT AS age, {GENDER_KEY_SQL.format(g="GENDER_FACTOR")} AS gender
+FROM cohort WHERE ALLERGIC_RHINITIS_START IS NOT NULL
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from atopica.functions.labels import segment_id
 from atopica.functions.numbers import clip, nan_to_null
 from atopica.functions.scores import DIARY_SCORES, SCORE_COLUMNS, vas_band
-from atopica.operators import cleaning, stats
+from atopica.operators import cleaning, sampling, stats
 from atopica.operators.ranking import top_k_per_group
 from atopica.sources.tables import read_table
 
@@ -155,3 +155,83 @@ def build_sequences(diary: DataFrame, panel: DataFrame, steps: int = 10) -> Data
 def diary_sequences(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Fixed-length ten-day symptom sequences of labelled diary users."""
     return build_sequences(_diary(spark, data_dir), read_table(spark, data_dir, "diary_panel"), steps)
+
+
+def _labelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = read_table(spark, data_dir, "diary_panel")
+    return panel.where(F.col("segment").isNotNull()).select("user_id", "segment").dropDuplicates(["user_id"])
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed=42) -> DataFrame:
+    """Labelled diary users split into train, validation and test within each segment."""
+    split = sampling.stratified_split(_labelled_users(spark, data_dir), "user_id", "segment", 0.15, 0.15, seed)
+    return split.select("user_id", "segment", "split")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed=42) -> DataFrame:
+    """Labelled diary users dealt into k folds that keep each segment's share."""
+    return sampling.stratified_folds(_labelled_users(spark, data_dir), "user_id", "segment", k, seed).select(
+        "user_id", "segment", "fold"
+    )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+_CLEAN_SCORE_SQL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+DAILY_SYMPTOM_MEANS_SQL = (
+    "SELECT date, count(*)::BIGINT AS n_rows, "
+    + ", ".join(f"avg({_CLEAN_SCORE_SQL.format(c=c)}) AS {c}" for c in DIARY_SCORES)
+    + " FROM diary GROUP BY date"
+)
+
+ROLLING_SYMPTOM_MEANS_SQL = (
+    f"WITH d AS ({DAILY_SYMPTOM_MEANS_SQL}) SELECT date, "
+    + ", ".join(
+        f"CASE WHEN count({c}) OVER w = 7 THEN avg({c}) OVER w END AS {c}" for c in DIARY_SCORES
+    )
+    + " FROM d WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+)
+
+DIARY_DEDUPE_SQL = """
+SELECT DISTINCT d.user_id, d.date, d.entry_id, d.nasal_discharge, d.nasal_congestion, d.sneezing, d.eye_itching,
+       d.medication, d.notes, d.logged_at
+FROM diary d JOIN (SELECT user_id, date, min(entry_id) AS e FROM diary GROUP BY user_id, date) m
+  ON d.user_id = m.user_id AND d.date = m.date AND d.entry_id = m.e
+"""
+
+DIARY_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count_if({c} IS NULL"
+    + (f" OR isnan({c})" if c in DIARY_SCORES else "")
+    + ")::BIGINT AS n_null, count(*)::BIGINT AS n_rows FROM diary"
+    for c in ("entry_id", "date", "user_id", *DIARY_SCORES, "medication", "notes", "logged_at")
+)
+
+TOP_MEDICATIONS_SQL = """
+SELECT (row_number() OVER (ORDER BY n DESC, medication))::INT AS rank, medication, n FROM (
+  SELECT lower(trim(medication)) AS medication, count(*)::BIGINT AS n FROM diary
+  WHERE medication IS NOT NULL AND lower(trim(medication)) <> '' GROUP BY 1)
+ORDER BY n DESC, medication LIMIT 5
+"""
+
+VAS_BAND_LABELS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT entry_id, '{c}' AS symptom, {c} AS score, CASE
+      WHEN {c} IS NULL OR isnan({c}) THEN ''
+      WHEN {c} = 0 THEN '0' WHEN {c} BETWEEN 1 AND 2 THEN '1-2' WHEN {c} BETWEEN 3 AND 4 THEN '3-4'
+      WHEN {c} BETWEEN 5 AND 6 THEN '5-6' WHEN {c} BETWEEN 7 AND 8 THEN '7-8' WHEN {c} BETWEEN 9 AND 10 THEN '9-10'
+      ELSE '' END AS band FROM diary"""
+    for c in DIARY_SCORES
+)
+
+def _stack_value_sql(v: str) -> str:
+    return f"round_even(CASE WHEN {v} < 0 THEN 0.0 WHEN {v} > 10 THEN 10.0 ELSE {v} END, 1)"
+
+
+SYMPTOM_SCORE_STACK_SQL = (
+    "SELECT 'diary' AS source, entry_id AS record_id, "
+    + ", ".join(f"{_stack_value_sql(_CLEAN_SCORE_SQL.format(c=src))} AS {dst}" for src, dst in zip(DIARY_SCORES, STACK_NAMES))
+    + " FROM diary UNION ALL SELECT 'history', id, "
+    + ", ".join(f"{_stack_value_sql(f'{src}::DOUBLE')} AS {dst}" for src, dst in zip(SCORE_COLUMNS, STACK_NAMES))
+    + " FROM score_history"
+)
+

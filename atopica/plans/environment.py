@@ -354,3 +354,26 @@ def station_conditions_board(spark: SparkSession, data_dir: str, as_of: str | No
         "pollen_species",
         F.col("pollen_grade").cast("int").alias("pollen_grade"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+FEED_ISSUE_SLOTS_SQL = """
+SELECT request_id, strftime(issue, '%Y%m%d') AS base_date, strftime(issue, '%H') || '00' AS base_time,
+  strftime(t, '%Y%m%d') || CASE WHEN hour(t) < 18 THEN '06' ELSE '18' END AS pollen_slot
+FROM (SELECT request_id, t,
+        date_trunc('day', t - INTERVAL 130 MINUTE) + to_hours((floor(hour(t - INTERVAL 130 MINUTE) / 3) * 3 + 2)::INT) AS issue
+      FROM (SELECT request_id, requested_at + INTERVAL 9 HOUR AS t FROM score_requests))
+"""
+
+RESOLVE_LOCATION_SQL = """
+WITH fb AS (SELECT * FROM stations WHERE place = 'Central Square' LIMIT 1)
+SELECT r.request_id,
+  coalesce(s.place, fb.place) AS place_used, coalesce(s.station, fb.station) AS station,
+  CASE WHEN s.station IS NOT NULL THEN s.nx ELSE fb.nx END AS nx,
+  CASE WHEN s.station IS NOT NULL THEN s.ny ELSE fb.ny END AS ny,
+  CASE WHEN s.station IS NOT NULL THEN s.province ELSE fb.province END AS province,
+  coalesce(CASE WHEN s.station IS NOT NULL THEN s.area_no ELSE fb.area_no END, fb.area_no) AS area_no,
+  s.station IS NULL AS fallback
+FROM score_requests r LEFT JOIN stations s ON lower(trim(r.place)) = lower(trim(s.place)) CROSS JOIN fb
+"""

@@ -437,3 +437,101 @@ def matched_jaccard(conf: DataFrame, classes=SEGMENTS) -> DataFrame:
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of panel and latest scored segments as matched mean Jaccard."""
     return matched_jaccard(confusion_counts(truth_and_prediction(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+CANONICAL_SEGMENT_SQL = """CASE lower(trim(cluster_label))
+  WHEN 'respiratory' THEN 'respiratory' WHEN 'asthma_combined' THEN 'asthma_combined' WHEN 'atopic_march' THEN 'atopic_march'
+  WHEN 'runny_sneezing' THEN 'respiratory' WHEN 'congestion' THEN 'asthma_combined' WHEN 'hypersensitive' THEN 'atopic_march'
+  END"""
+
+CANONICAL_LABELS_SQL = f"""
+SELECT id, cluster_label, segment,
+  CASE segment WHEN 'respiratory' THEN 1 WHEN 'asthma_combined' THEN 2 WHEN 'atopic_march' THEN 3 END AS ordinal,
+  coalesce(lower(trim(cluster_label)) IN ('runny_sneezing', 'congestion', 'hypersensitive'), false) AS legacy
+FROM (SELECT *, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history)
+"""
+
+SEVERITY_SCORES_SQL = """
+SELECT id, severity,
+  CASE WHEN severity IS NULL THEN NULL WHEN severity < 25 THEN 'mild' WHEN severity < 50 THEN 'moderate'
+       WHEN severity < 75 THEN 'caution' ELSE 'severe' END AS band,
+  CASE WHEN symptom_rhinorrhea > 0 AND total > 0 THEN symptom_rhinorrhea / total END AS share_rhinorrhea,
+  CASE WHEN symptom_congestion > 0 AND total > 0 THEN symptom_congestion / total END AS share_congestion,
+  CASE WHEN symptom_sneezing > 0 AND total > 0 THEN symptom_sneezing / total END AS share_sneezing,
+  CASE WHEN symptom_ocular > 0 AND total > 0 THEN symptom_ocular / total END AS share_ocular
+FROM (SELECT *, (symptom_rhinorrhea + symptom_congestion + symptom_sneezing + symptom_ocular)::DOUBLE AS total,
+             (symptom_rhinorrhea + symptom_congestion + symptom_sneezing + symptom_ocular)::DOUBLE / 40.0 * 100.0 AS severity
+      FROM score_history)
+"""
+
+
+def _soft_scores_sql() -> str:
+    names = list(SEGMENT_PROFILES)
+    x = [f"coalesce({c}, 0)::DOUBLE" for c in SCORE_COLUMNS]
+    w = {
+        n: "1.0 / (1.0 + sqrt(" + " + ".join(f"({xi} - {float(ci)}) * ({xi} - {float(ci)})" for xi, ci in zip(x, SEGMENT_PROFILES[n])) + "))"
+        for n in names
+    }
+    total = " + ".join(f"w_{n}" for n in names)
+    best = f"""CASE WHEN u_{names[0]} >= u_{names[1]} AND u_{names[0]} >= u_{names[2]} THEN '{names[0]}'
+                   WHEN u_{names[1]} >= u_{names[2]} THEN '{names[1]}' ELSE '{names[2]}' END"""
+    return f"""
+SELECT id, {", ".join(f"round_even(u_{n}, 4) AS p_{n}" for n in names)}, segment,
+  CASE segment {" ".join(f"WHEN '{n}' THEN round_even(u_{n}, 4)" for n in names)} END AS confidence
+FROM (SELECT *, {best} AS segment FROM (
+  SELECT id, {", ".join(f"w_{n} / ({total}) AS u_{n}" for n in names)}
+  FROM (SELECT id, {", ".join(f"{w[n]} AS w_{n}" for n in names)} FROM score_history)))
+"""
+
+
+SOFT_SEGMENT_SCORES_SQL = _soft_scores_sql()
+
+LATEST_KNOWN_SQL = f"""
+SELECT user_id, arg_max(segment, (created_at, id)) AS pred FROM (
+  SELECT user_id, created_at, id, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history) WHERE segment IS NOT NULL
+GROUP BY user_id
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS (SELECT d.segment AS truth, l.pred FROM diary_panel d JOIN ({LATEST_KNOWN_SQL}) l USING (user_id)
+           WHERE d.segment IS NOT NULL),
+g AS (SELECT t.s AS truth, q.s AS pred FROM (VALUES ('respiratory'), ('asthma_combined'), ('atopic_march')) t(s),
+      (VALUES ('respiratory'), ('asthma_combined'), ('atopic_march')) q(s))
+SELECT g.truth, g.pred, (SELECT count(*) FROM p WHERE p.truth = g.truth AND p.pred = g.pred)::BIGINT AS n FROM g
+"""
+
+HISTORY_COVERAGE_SQL = """
+WITH a AS (SELECT max(created_at) AS as_of FROM score_history),
+c AS (SELECT user_id, count(*) FILTER (WHERE created_at >= as_of - INTERVAL 7 DAY AND created_at <= as_of) AS n_recent,
+             count(*) AS n_all FROM score_history, a GROUP BY user_id)
+SELECT p.user_id, coalesce(c.n_recent, 0)::BIGINT AS n_recent, coalesce(c.n_all, 0)::BIGINT AS n_all,
+  CASE WHEN coalesce(c.n_all, 0) = 0 THEN 'none' WHEN coalesce(c.n_recent, 0) < 3 THEN 'sparse' ELSE 'ok' END AS status
+FROM diary_panel p LEFT JOIN c USING (user_id)
+"""
+
+SEGMENT_DAILY_MEANS_SQL = f"""
+SELECT segment, created_at::DATE AS day, count(*)::BIGINT AS n,
+  avg(symptom_rhinorrhea) AS symptom_rhinorrhea, avg(symptom_congestion) AS symptom_congestion,
+  avg(symptom_sneezing) AS symptom_sneezing, avg(symptom_ocular) AS symptom_ocular
+FROM (SELECT *, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history), (SELECT max(created_at) AS as_of FROM score_history)
+WHERE segment IS NOT NULL AND created_at >= as_of - INTERVAL 7 DAY
+GROUP BY ALL
+"""
+
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS r
+           FROM (SELECT *, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history) WHERE segment IS NOT NULL),
+c AS (SELECT * FROM k WHERE r = 1), p AS (SELECT * FROM k WHERE r = 2)
+SELECT c.user_id, p.id AS prev_id, c.id AS curr_id, p.segment AS prev_segment, c.segment AS curr_segment,
+  p.segment <> c.segment AS changed,
+  CASE WHEN p.segment = c.segment THEN 'stable'
+       WHEN coalesce(c.pm10 > p.pm10 + 20, false) THEN 'dust'
+       WHEN coalesce(c.humidity < p.humidity - 10, false) THEN 'dryness' ELSE 'none' END AS cause
+FROM c JOIN p USING (user_id)
+"""
+
+SCORE_LONG_FORM_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, user_id, created_at, '{s}' AS symptom, {c} AS score FROM score_history" for s, c in zip(SYMPTOMS, SCORE_COLUMNS)
+)

@@ -98,3 +98,45 @@ def symptom_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """Comorbidity segments cross-counted against symptom profiles; the report is stored."""
     report = profile_report(read_table(spark, data_dir, "cohort"), _notes(spark, data_dir))
     return store(report, f"{output_dir(spark, 'symptom_profile_report', out_dir)}/report")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+SYMPTOM_PROFILE_SQL = (
+    "coalesce(nullif(concat_ws(',', "
+    + ", ".join(
+        f"CASE WHEN contains(lower(coalesce(Symptoms, '')), '{k}') THEN '{tag}' END"
+        for k, tag in (
+            ("runny nose", "rhinorrhea"),
+            ("sneezing", "sneezing"),
+            ("nasal congestion", "congestion"),
+            ("congestion", "congestion"),
+            ("eye itching", "eye_itching"),
+            ("itchy eyes", "eye_itching"),
+        )
+    )
+    + "), ''), 'other')"
+)
+
+SYMPTOM_TAGS_SQL = f"SELECT note_id, {SYMPTOM_PROFILE_SQL} AS profile FROM symptom_notes"
+
+TOP_SYMPTOM_PROFILES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, profile))::INT AS rank, profile, n FROM (
+  SELECT {SYMPTOM_PROFILE_SQL} AS profile, count(*)::BIGINT AS n FROM symptom_notes GROUP BY 1)
+ORDER BY n DESC, profile LIMIT 5
+"""
+
+
+def _demographic_match_sql() -> str:
+    from atopica.plans.cohort import GENDER_KEY_SQL
+
+    return f"""
+WITH l AS (SELECT round_even(AGE_START_YEARS, 0)::BIGINT AS age, {GENDER_KEY_SQL.format(g="GENDER_FACTOR")} AS gender, count(*) AS n_cohort
+           FROM cohort WHERE ALLERGIC_RHINITIS_START IS NOT NULL GROUP BY ALL),
+r AS (SELECT Age AS age, {GENDER_KEY_SQL.format(g="Gender")} AS gender, count(*) AS n_notes FROM symptom_notes GROUP BY ALL)
+SELECT l.age, l.gender, l.n_cohort::BIGINT AS n_cohort, r.n_notes::BIGINT AS n_notes, (l.n_cohort * r.n_notes)::BIGINT AS pairs
+FROM l JOIN r ON l.age IS NOT DISTINCT FROM r.age AND l.gender IS NOT DISTINCT FROM r.gender
+"""
+
+
+DEMOGRAPHIC_MATCH_SQL = _demographic_match_sql()
