@@ -110,17 +110,27 @@ def ordered_fill(
     joined = rows.join(carries, on=[_B, *part], how="left").withColumn(
         "__g", F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_P)
     )
+    # Previous and next non-null (position, value) inside the bucket, as flat columns. Both
+    # use running frames (the next value runs over the reversed order): a frame that reaches
+    # forward to the end of the partition is re-aggregated for every row, which is quadratic.
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
-    onward = local.rowsBetween(0, Window.unboundedFollowing)
-    # Previous and next non-null (position, value) inside the bucket, as flat columns.
+    reverse = (
+        Window.partitionBy(_B, *part)
+        .orderBy(*[F.col(c).desc() for c in order])
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     inner = {}
     for c in cols:
         valid_pos = F.when(F.col(c).isNotNull(), F.col("__g"))
         inner[f"{c}__pp"] = F.last(valid_pos, ignorenulls=True).over(upto)
         inner[f"{c}__pv"] = F.last(F.col(c), ignorenulls=True).over(upto)
-        inner[f"{c}__np"] = F.first(valid_pos, ignorenulls=True).over(onward)
-        inner[f"{c}__nv"] = F.first(F.col(c), ignorenulls=True).over(onward)
     joined = joined.withColumns(inner)
+    after = {}
+    for c in cols:
+        valid_pos = F.when(F.col(c).isNotNull(), F.col("__g"))
+        after[f"{c}__np"] = F.last(valid_pos, ignorenulls=True).over(reverse)
+        after[f"{c}__nv"] = F.last(F.col(c), ignorenulls=True).over(reverse)
+    joined = joined.withColumns(after)
     # Fall back to the carries from neighbouring buckets.
     edge = {}
     for c in cols:

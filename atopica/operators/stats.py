@@ -72,41 +72,49 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], names=("co
     """Per pair (x, y): pairwise-complete n, Pearson r, slope, intercept and the x range.
 
     r is null when either side is constant (or n < 2); slope and intercept are null when x is
-    constant. One aggregation computes every pair.
+    constant. Each row is expanded into one (pair, x, y) entry per pair with both values
+    present, and a single aggregation grouped by pair computes every pair; the expansion feeds
+    the map-side partial aggregation directly, so only one small row per pair and task is
+    shuffled.
     """
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        xv = F.when(F.col(y).isNotNull(), F.col(x))
-        aggs += [
-            F.regr_count(F.col(y), F.col(x)).alias(f"n{i}"),
-            F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(y), F.col(x)).alias(f"syy{i}"),
-            F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy{i}"),
-            F.regr_avgx(F.col(y), F.col(x)).alias(f"ax{i}"),
-            F.regr_avgy(F.col(y), F.col(x)).alias(f"ay{i}"),
-            F.min(xv).alias(f"xmin{i}"),
-            F.max(xv).alias(f"xmax{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (x, y) in enumerate(pairs):
-        sxx, syy, sxy = F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}")
-        n = F.col(f"n{i}")
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
-        rows.append(
-            F.struct(
-                F.lit(x).alias(names[0]),
-                F.lit(y).alias(names[1]),
-                n.cast("bigint").alias("n"),
-                F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
-                slope.alias("slope"),
-                (F.col(f"ay{i}") - slope * F.col(f"ax{i}")).alias("intercept"),
-                F.col(f"xmin{i}").cast("double").alias("x_min"),
-                F.col(f"xmax{i}").cast("double").alias("x_max"),
+    entries = F.array(
+        *[
+            F.when(
+                F.col(x).isNotNull() & F.col(y).isNotNull(),
+                F.struct(F.lit(i).alias("i"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")),
             )
-        )
-    return wide.select(F.inline(F.array(*rows)))
+            for i, (x, y) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.explode(F.array_compact(entries)).alias("e")).select("e.*")
+    agg = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.avg("x").alias("ax"),
+        F.avg("y").alias("ay"),
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+    )
+    labels = df.sparkSession.createDataFrame(
+        [(i, x, y) for i, (x, y) in enumerate(pairs)], f"i int, {names[0]} string, {names[1]} string"
+    )
+    full = labels.join(F.broadcast(agg), "i", "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
+    return full.select(
+        names[0],
+        names[1],
+        n.cast("bigint").alias("n"),
+        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+        slope.alias("slope"),
+        (F.col("ay") - slope * F.col("ax")).alias("intercept"),
+        "x_min",
+        "x_max",
+    )
 
 
 def _betacf(a: float, b: float, x: float) -> float:

@@ -147,7 +147,7 @@ def build_sequences(diary: DataFrame, panel: DataFrame, steps: int = 10) -> Data
             F.col("segment").alias("label"),
             segment_id("segment").cast("int").alias("label_id"),
             F.col("s")[0]["date"].alias("first_date"),
-            F.element_at("s", -1)["date"].alias("last_date"),
+            F.try_element_at("s", F.lit(-1))["date"].alias("last_date"),
         )
     )
 

@@ -262,7 +262,7 @@ def next_forecast_for(located: DataFrame, hourly: DataFrame, key: str = "request
     )
     hours = F.coalesce(F.col("__iss.hours"), F.array().cast(chosen.schema["__iss"].dataType["hours"].dataType))
     upcoming = F.filter(hours, lambda h: h["forecast_time"] >= F.col(time_col))
-    pick = F.when(F.size(upcoming) > 0, upcoming[0]).otherwise(F.element_at(hours, -1))
+    pick = F.when(F.size(upcoming) > 0, upcoming[0]).otherwise(F.try_element_at(hours, F.lit(-1)))
     return chosen.withColumn(
         "forecast",
         F.when(

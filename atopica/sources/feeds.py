@@ -117,7 +117,7 @@ def parse_forecast(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
             "__items",
             lambda s: (s["category"] == cat) & s["d"].eqNullSafe(F.col("__k.d")) & s["t"].eqNullSafe(F.col("__k.t")),
         )
-        return F.element_at(hits, -1)["value"]
+        return F.try_element_at(hits, F.lit(-1))["value"]
 
     hourly = keyed.select(
         "payload_id",
@@ -173,7 +173,7 @@ def pollen_grade(payload: Column) -> Column:
 
     def from_item(first: Column) -> Column:
         candidates = F.array(*[_get(first, f"$.{f}") for f in ("h0", "today", "value")])
-        return F.filter(candidates, _truthy)[0]
+        return F.try_element_at(F.filter(candidates, _truthy), F.lit(1))
 
     chosen = bind(bind(F.try_parse_json(payload), from_payload), from_item)
     return bind(chosen, _as_int)
