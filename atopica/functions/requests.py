@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atopica.functions.numbers import bind
+from atopica.session import spread
 
 # Request fields in check order: (name, kind, lowest, highest, default); a default of None
 # marks a required field, a highest of None an open upper bound.
@@ -100,7 +101,7 @@ def validate_frame(df: DataFrame, body: str = "body", prefix: str = "") -> DataF
             F.when(valid, F.transform(c, lambda r: r["value"])).alias("values"),
         )
 
-    out = df.withColumn("__c", bind(checks, summarize))
+    out = spread(df).withColumn("__c", bind(checks, summarize))
     cols = {f"{prefix}reasons": F.col("__c.reasons"), f"{prefix}valid": F.col("__c.valid")}
     for i, (name, kind, *_rest) in enumerate(REQUEST_FIELDS):
         v = F.col("__c.values")[i]

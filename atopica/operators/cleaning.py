@@ -145,9 +145,10 @@ def ordered_fill(
     for c in cols:
         pp, pv, np_, nv = (F.col(f"{c}__{k}") for k in ("pp", "pv", "np", "nv"))
         if method == "linear":
-            interp = pv + (nv - pv) * (F.col("__g") - pp).cast("double") / (np_ - pp).cast("double")
+            interp = pv + (nv - pv) * F.try_divide((F.col("__g") - pp).cast("double"), (np_ - pp).cast("double"))
             out[c] = (
                 F.when(F.col(c).isNotNull(), F.col(c))
+                .when(pp.isNotNull() & np_.isNotNull() & (np_ == pp), pv)
                 .when(pp.isNotNull() & np_.isNotNull(), interp)
                 .otherwise(F.coalesce(pv, nv))
             )

@@ -63,3 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{storage_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def spread(df):
+    """Repartition ``df`` across all cores when it has fewer input splits than cores.
+
+    Parsing JSON payloads is CPU-bound per row; a small table stored as one file would otherwise
+    be parsed by one task. Large inputs already have more splits than cores and pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

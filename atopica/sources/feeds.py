@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from atopica.functions.numbers import bind, variant_number
 from atopica.functions.times import forecast_timestamp, hour24_timestamp
+from atopica.session import spread
 
 
 def _kind(v: Column) -> Column:
@@ -40,7 +41,7 @@ def parse_air(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     pm10, pm25, o3. rejects: payload_id, station, fetched_at, reason (unparsable, error
     response, empty items).
     """
-    parsed = feed.withColumn("__v", F.try_parse_json("payload"))
+    parsed = spread(feed).withColumn("__v", F.try_parse_json("payload"))
     body = _get("__v", "$.response.body")
     items = _get("__v", "$.response.body.items", "array<variant>")
     reason = (
@@ -80,7 +81,7 @@ def parse_forecast(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     per (payload, fcst_date, fcst_time); a category repeated for one hour takes the later item.
     The pivot runs with higher-order functions inside each payload's row, so no shuffle is needed.
     """
-    parsed = feed.withColumn("__v", F.try_parse_json("payload"))
+    parsed = spread(feed).withColumn("__v", F.try_parse_json("payload"))
     body = _get("__v", "$.response.body")
     arr = _variant_array(_get("__v", "$.response.body.items.item"))
     reason = (
