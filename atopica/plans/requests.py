@@ -115,6 +115,10 @@ def append_history(records: DataFrame, history_path: str) -> DataFrame:
             raise
         new = records
     staged = new.withColumn("created_date", F.to_date("created_at"))
+    # Range-partitioning on (date, id) writes few files per date folder while a busy date is
+    # still split over several tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    staged = staged.repartitionByRange(parts, "created_date", "id")
     staged.write.mode("append").partitionBy("created_date").parquet(history_path)
     return new
 
