@@ -34,6 +34,15 @@ def _variant_array(v: Column) -> Column:
     )
 
 
+# Air payload shape: readings under response.body.items; values stay VARIANT because they
+# arrive as numbers, numeric strings or placeholders such as '-'.
+AIR_PAYLOAD = (
+    "struct<response: struct<body: struct<items: array<struct<"
+    "dataTime: string, pm10Value: variant, pm25Value: variant, o3Value: variant>>>>>"
+)
+AIR_VALUES = (("pm10Value", "pm10"), ("pm25Value", "pm25"), ("o3Value", "o3"))
+
+
 def parse_air(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored air responses to (readings, rejects).
 
@@ -41,22 +50,25 @@ def parse_air(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     pm10, pm25, o3. rejects: payload_id, station, fetched_at, reason (unparsable, error
     response, empty items).
     """
-    parsed = spread(feed).withColumn("__v", F.try_parse_json("payload"))
-    body = _get("__v", "$.response.body")
-    items = _get("__v", "$.response.body.items", "array<variant>")
-    reason = (
-        F.when(F.col("__v").isNull(), F.lit("unparsable"))
+    parsed = spread(feed).withColumn("__s", F.from_json("payload", AIR_PAYLOAD))
+    items = F.col("__s.response.body.items")
+    # Only payloads without items are parsed a second time, to name the reason.
+    v = F.try_parse_json("payload")
+    body = _get(v, "$.response.body")
+    reason = F.when(
+        items.isNull() | (F.size(items) == 0),
+        F.when(v.isNull(), F.lit("unparsable"))
         .when(body.isNull() | F.is_variant_null(body), F.lit("error response"))
-        .when(items.isNull() | (F.size(items) == 0), F.lit("empty items"))
+        .otherwise(F.lit("empty items")),
     )
-    tagged = parsed.withColumn("__reason", reason).withColumn("__items", items)
+    tagged = parsed.withColumn("__reason", reason)
     rejects = tagged.where(F.col("__reason").isNotNull()).select(
         "payload_id", "station", "fetched_at", F.col("__reason").alias("reason")
     )
     exploded = tagged.where(F.col("__reason").isNull()).select(
-        "payload_id", "station", "fetched_at", F.posexplode("__items").alias("item", "__it")
+        "payload_id", "station", "fetched_at", F.posexplode(items).alias("item", "__it")
     )
-    reading_time = hour24_timestamp(_get("__it", "$.dataTime", "string"))
+    reading_time = hour24_timestamp(F.col("__it.dataTime"))
     readings = exploded.select(
         "payload_id",
         F.col("item").cast("int").alias("item"),
@@ -64,9 +76,7 @@ def parse_air(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "fetched_at",
         reading_time.alias("reading_time"),
         F.to_date(reading_time).alias("date"),
-        variant_number("__it", "$.pm10Value").alias("pm10"),
-        variant_number("__it", "$.pm25Value").alias("pm25"),
-        variant_number("__it", "$.o3Value").alias("o3"),
+        *[variant_number(F.col(f"__it.{src}"), "$").alias(dst) for src, dst in AIR_VALUES],
     )
     return readings, rejects
 
