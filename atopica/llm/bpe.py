@@ -28,6 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD_LIMIT = 600_000
 GROUP_CHARS = 8_000_000
@@ -209,7 +210,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*batch.schema.names[:-1], ids_col])
 
     kept = docs.drop(text_col, ids_col)
-    schema = kept.schema.add(ids_col, "binary")
+    schema = T.StructType([*kept.schema.fields, T.StructField(ids_col, T.BinaryType())])
     return docs.select(*kept.columns, F.col(text_col).alias("_text")).mapInArrow(encode, schema)
 
 

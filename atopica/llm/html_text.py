@@ -118,7 +118,6 @@ def measure(root: Node) -> list[Node]:
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         else:
             node.link_chars, node.link_tags = sum(c.link_chars for c in inner), sum(c.link_tags for c in inner)
-        node.total = sum(c.density for c in inner)
     body = nodes[1] if len(nodes) > 1 and nodes[1].tag == "body" else root
     share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
@@ -180,13 +179,13 @@ def main_text(html: str | None) -> str:
     return "\n\n".join(blocks(best))
 
 
-@F.pandas_udf("string")
-def main_text_of(pages: pd.Series) -> pd.Series:
-    return pages.map(main_text, na_action=None).astype(object)
-
-
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with the main text of ``html_col`` in ``text``."""
+
+    @F.pandas_udf("string")
+    def main_text_of(column: pd.Series) -> pd.Series:
+        return pd.Series([main_text(html) for html in column], dtype=object)
+
     return pages.withColumn("text", main_text_of(F.col(html_col)))
 
 
