@@ -6,7 +6,8 @@ with no partition key (or a partition key with one hot value) runs in a single t
 ``ordered_fill`` instead:
 
 1. range-partitions the rows on (group keys, order keys) into buckets, which splits a hot group
-   across many tasks;
+   across many tasks, and stores them: Spark samples the range bounds anew for every plan that
+   repartitions, so rows and carry table must both come from one stored division;
 2. fills inside each bucket with ordinary windows over (bucket, group);
 3. repairs the bucket edges from a small carry table: only the first and last group of each
    bucket can continue into a neighbouring bucket, so the table has at most two rows per bucket
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atopica.functions.numbers import nan_to_null
+from atopica.session import run_dir, store
 
 _B, _P, _N, _OFF = "__bucket", "__pos", "__npos", "__offset"
 
@@ -59,9 +61,8 @@ def ordered_fill(
     cols = list(columns)
     n = _bucket_count(df, buckets)
 
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in part + order]).withColumn(
-        _B, F.spark_partition_id()
-    )
+    divided = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in part + order])
+    ranged = store(divided.withColumn(_B, F.spark_partition_id()), run_dir(df.sparkSession, "ordered-fill"))
     local = Window.partitionBy(_B, *part).orderBy(*order)
     rows = ranged.withColumn(_P, F.dense_rank().over(local))
 

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def fit_kmeans_best(
     return lloyd_refine(df, vec_col, best)
 
 
-def lloyd_refine(df: DataFrame, vec_col: str, centroids: np.ndarray, max_steps: int = 100) -> np.ndarray:
+def lloyd_refine(df: DataFrame, vec_col: str, centroids: np.ndarray, max_steps: int = 1000) -> np.ndarray:
     """Alternate nearest-centroid assignment and mean updates until the centroids stop moving.
 
     Each step is one distributed aggregate returning k x d means. A cluster that empties keeps
@@ -119,25 +120,11 @@ def lloyd_refine(df: DataFrame, vec_col: str, centroids: np.ndarray, max_steps:
             for r in rows:
                 new[int(r["c"])] = [r[f"m{i}"] for i in range(d)]
             if np.allclose(new, cents, rtol=0, atol=1e-12):
-                cents = new
-                break
+                return new
             cents = new
     finally:
         data.unpersist()
-    return cents
-
-
-def within_cost(df: DataFrame, vec_col: str, centroids: np.ndarray) -> float:
-    """Sum of squared distances of rows to their nearest centroid."""
-    sq = None
-    cid = nearest_centroid(F.col(vec_col), centroids)
-    for j, c in enumerate(centroids):
-        dist = None
-        for i, v in enumerate(c):
-            t = (F.col(vec_col)[i] - F.lit(float(v))) * (F.col(vec_col)[i] - F.lit(float(v)))
-            dist = t if dist is None else dist + t
-        sq = F.when(cid == j, dist) if sq is None else sq.when(cid == j, dist)
-    return float(df.agg(F.sum(sq)).first()[0] or 0.0)
+    raise RuntimeError(f"centroids still move after {max_steps} steps")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -340,40 +327,49 @@ def run_labels(fits: DataFrame, key: str) -> DataFrame:
     return z.select("run", F.col("e.keys").alias(key), F.col("e.labels").alias("cluster"))
 
 
+def squared_silhouette(df: DataFrame, vec: str, label: str) -> float | None:
+    """Mean silhouette by squared Euclidean distance over all rows; null with fewer than two clusters."""
+    if df.select(label).distinct().limit(2).count() < 2:
+        return None
+    points = df.select(array_to_vector(vec).alias("features"), F.col(label).cast("double").alias("prediction"))
+    return ClusteringEvaluator(distanceMeasure="squaredEuclidean").evaluate(points)
+
+
 # ---------------------------------------------------------------------------------------------
 # Naming
 
 
+# Segment names in order of precedence, each with the cluster means that earn it (any one above its limit).
+SEGMENT_RULES = {
+    "asthma_combined": {"has_asthma": 0.8},
+    "atopic_march": {"has_food_allergy": 0.7, "atopic_march": 0.3},
+}
+OTHER_SEGMENT = "respiratory"
+
+
 def name_by_rules(means: dict[int, dict[str, float]]) -> dict[int, str]:
-    """Visit clusters in id order with means rounded to 3 decimals: asthma > 0.8 gives
-    asthma_combined if unused; else food > 0.7 or march > 0.3 gives atopic_march if unused;
-    else respiratory (which may repeat)."""
-    used: set[str] = set()
-    names = {}
-    for cid in sorted(means):
-        m = {k: round(v, 3) if v is not None else 0.0 for k, v in means[cid].items()}
-        if m.get("has_asthma", 0) > 0.8 and "asthma_combined" not in used:
-            name = "asthma_combined"
-        elif (m.get("has_food_allergy", 0) > 0.7 or m.get("atopic_march", 0) > 0.3) and "atopic_march" not in used:
-            name = "atopic_march"
-        else:
-            name = "respiratory"
-        used.add(name)
-        names[cid] = name
-    return names
+    """Name clusters by ``SEGMENT_RULES``: in id order, each takes the first name still free that its
+    means, rounded to 3 decimals, earn; clusters that earn none are ``OTHER_SEGMENT``."""
+    free = dict(SEGMENT_RULES)
+
+    def earned(mean: dict[str, float]) -> str:
+        fits = [name for name, limits in free.items() if any(round(mean.get(c) or 0.0, 3) > top for c, top in limits.items())]
+        if not fits:
+            return OTHER_SEGMENT
+        free.pop(fits[0])
+        return fits[0]
+
+    return {cluster: earned(means[cluster]) for cluster in sorted(means)}
 
 
 def name_by_centroids(centroids: np.ndarray, congestion_idx: int, ocular_idx: int) -> dict[int, str]:
-    """Highest congestion is 'congestion'; highest ocular is 'hypersensitive' (runner-up if that
-    is the congestion cluster); the rest are 'runny_sneezing'."""
-    k = len(centroids)
-    cong = int(np.argmax(centroids[:, congestion_idx]))
-    order = list(np.argsort(-centroids[:, ocular_idx], kind="stable"))
-    hyper = int(order[0]) if int(order[0]) != cong else int(order[1])
-    names = {i: "runny_sneezing" for i in range(k)}
-    names[cong] = "congestion"
-    names[hyper] = "hypersensitive"
-    return names
+    """'congestion' goes to the cluster highest in congestion, 'hypersensitive' to the highest in ocular symptoms
+    among the others; the rest are 'runny_sneezing'. Ties go to the lower cluster id."""
+    names: dict[int, str] = {}
+    for name, column in (("congestion", congestion_idx), ("hypersensitive", ocular_idx)):
+        ranked = np.argsort(-centroids[:, column], kind="stable").tolist()
+        names[next(c for c in ranked if c not in names)] = name
+    return {c: names.get(c, "runny_sneezing") for c in range(len(centroids))}
 
 
 def label_map_frame(spark, names: dict[int, str]) -> DataFrame:

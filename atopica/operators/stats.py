@@ -117,6 +117,10 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], names=("co
     )
 
 
+# Degrees of freedom from which Student's t is taken as normal; p then differs by less than one part in a million.
+NORMAL_FROM = 1e7
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction of the regularized incomplete beta function (modified Lentz)."""
     tiny, eps = 1e-300, 3e-16
@@ -140,8 +144,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < eps:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"no convergence for a={a}, b={b}, x={x}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -165,6 +169,8 @@ def correlation_p_value(r: float | None, n: int | None) -> float | None:
     r2 = min(r * r, 1.0)
     if r2 >= 1.0:
         return 0.0
+    if dof > NORMAL_FROM:
+        return math.erfc(math.sqrt(r2 / (1.0 - r2) * dof / 2.0))
     return regularized_beta(1.0 - r2, dof / 2.0, 0.5)
 
 

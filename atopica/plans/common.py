@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from atopica.session import run_dir
+from atopica.session import run_dir, store
 
-
-def store(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Write ``df`` to ``path`` (overwriting) and return the stored table read back.
-
-    Reading the written table back cuts the lineage, so later actions on the result do not
-    recompute the job.
-    """
-    writer = df.write.mode("overwrite")
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.format(fmt).save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.schema(df.schema).option("header", options.get("header", "true"))
-    return reader.load(path)
+__all__ = ["output_dir", "store"]
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

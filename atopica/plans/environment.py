@@ -156,7 +156,8 @@ def resolve_places(df: DataFrame, stations: DataFrame, place_col: str = "place",
     """Add place_used, station, nx, ny, province, area_no and fallback for each row's place.
 
     Places match stations.place trimmed and case-insensitively; null or unmatched places use the
-    fallback place; a null area_no takes the fallback place's area_no.
+    fallback place; a null area_no takes the fallback place's area_no. Without a fallback place in
+    ``stations``, such rows stay, with null columns.
     """
     st = stations.select(
         F.lower(F.trim("place")).alias("__pk"),
@@ -167,7 +168,7 @@ def resolve_places(df: DataFrame, stations: DataFrame, place_col: str = "place",
         F.col("province").alias("__province"),
         F.col("area_no").alias("__area"),
     )
-    fb = stations.where(F.col("place") == fallback).select(
+    fb = stations.where(F.lower(F.trim("place")) == F.lower(F.trim(F.lit(fallback)))).select(
         F.col("place").alias("__fplace"),
         F.col("station").alias("__fstation"),
         F.col("nx").alias("__fnx"),
@@ -178,7 +179,7 @@ def resolve_places(df: DataFrame, stations: DataFrame, place_col: str = "place",
     joined = (
         df.withColumn("__pk", F.lower(F.trim(F.col(place_col))))
         .join(F.broadcast(st), "__pk", "left")
-        .crossJoin(F.broadcast(fb))
+        .join(F.broadcast(fb), F.lit(True), "left")
     )
     matched = F.col("__station").isNotNull()
     return joined.withColumns(
@@ -296,11 +297,12 @@ def diary_air_exposure(spark: SparkSession, data_dir: str, fallback: str = FALLB
     )
     panel = read_table(spark, data_dir, "diary_panel").select("user_id", "place")
     users = resolve_places(panel, read_table(spark, data_dir, "stations"), "place", fallback).select("user_id", "station")
-    fb_station = read_table(spark, data_dir, "stations").where(F.col("place") == fallback).select(F.col("station").alias("__fb")).limit(1)
+    same_place = F.lower(F.trim("place")) == F.lower(F.trim(F.lit(fallback)))
+    fb_station = read_table(spark, data_dir, "stations").where(same_place).select(F.col("station").alias("__fb")).limit(1)
     diary = read_table(spark, data_dir, "diary").select("entry_id", "date", "user_id")
     placed = (
         diary.join(users, "user_id", "left")
-        .crossJoin(F.broadcast(fb_station))
+        .join(F.broadcast(fb_station), F.lit(True), "left")
         .withColumn("station", F.coalesce("station", "__fb"))
         .drop("__fb")
     )

@@ -329,10 +329,6 @@ def truth_and_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _class_grid(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(t, p) for t in SEGMENTS for p in SEGMENTS], "truth string, pred string")
-
-
 def confusion_counts(pairs: DataFrame, classes=SEGMENTS) -> DataFrame:
     """Counts of (truth, pred) over the fixed class grid, zeros kept."""
     spark = pairs.sparkSession

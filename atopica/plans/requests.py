@@ -37,7 +37,8 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked = store(validated(read_table(spark, data_dir, "score_requests")), f"{out}/checked")
     store(checked.where("valid"), f"{out}/valid")
     store(checked.where("NOT valid").select("request_id", "user_id", "requested_at", "reasons"), f"{out}/rejects")
-    return checked.drop("place")
+    first = ["request_id", "user_id", "requested_at", "valid", "reasons", "has_asthma", "has_atopic_derm", "has_food_allergy", "food_allergy_count"]
+    return checked.select(*first, *[c for c in FIELD_NAMES if c not in first])
 
 
 def assess(requests: DataFrame, stations: DataFrame, air_feed: DataFrame, forecast_feed: DataFrame, guide: DataFrame) -> DataFrame:

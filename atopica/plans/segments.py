@@ -192,8 +192,11 @@ def drift_verdict(max_drift) -> F.Column:
     return F.when(m < 0.05, F.lit("very stable")).when(m < 0.10, F.lit("stable")).otherwise(F.lit("unstable"))
 
 
-def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENT_K, test_share: float = 0.2, seed: int = SEED, n: int = SAMPLE_N) -> DataFrame:
-    """Fit on 80% of subjects, assign the other 20%, and compare cluster shares and silhouettes."""
+def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENT_K, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Fit on 80% of subjects, assign the other 20%, and compare cluster shares and silhouettes.
+
+    Both silhouettes use squared distances, which takes one pass over all subjects of a part.
+    """
     out = output_dir(spark, "holdout_drift", out_dir)
     data = sampling.holdout_split(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", test_share, seed).persist()
     cents = cl.fit_kmeans_best(data.where(F.col("part") == "train"), "v", k, starts=STARTS, seed=seed, max_iter=MAX_ITER)
@@ -213,13 +216,8 @@ def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
         .withColumn("drift", F.abs(F.col("train_share") - F.col("test_share")))
     )
-    parts = sampling.exact_sample(assigned, "SUBJECT_ID", n, seed) if n else assigned
-    sil = cl.silhouette(
-        parts.withColumn("g", F.when(F.col("part") == "train", 0).otherwise(1)), "SUBJECT_ID", "v", "cluster", group_col="g"
-    )
-    sils = sil.agg(
-        F.max(F.when(F.col("group") == 0, F.col("silhouette"))).alias("train_silhouette"),
-        F.max(F.when(F.col("group") == 1, F.col("silhouette"))).alias("test_silhouette"),
+    sils = spark.range(1).select(
+        *[F.lit(cl.squared_silhouette(assigned.where(F.col("part") == p), "v", "cluster")).cast("double").alias(f"{p}_silhouette") for p in ("train", "test")]
     )
     mx = shares.agg(F.max("drift").alias("max_drift"))
     return shares.crossJoin(mx).crossJoin(sils).withColumn("verdict", drift_verdict("max_drift")).orderBy("cluster")
