@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORD_LIMIT = 600_000
-GROUP_CHARS = 8_000_000
+WORD_LIMIT = 200_000
+GROUP_CHARS = 2_000_000
 OTHER_CONTROLS = regex.compile(r"[\x1c-\x1f]")
 CHUNK = regex.compile(r"\P{White_Space}+")
 IDS = np.dtype("<u4")
@@ -206,8 +206,11 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary)
         for batch in batches:
-            ids = [i for group in _groups(t.as_py() for t in batch["_text"]) for i in bpe.encode(group)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*batch.schema.names[:-1], ids_col])
+            at = 0
+            for group in _groups(t.as_py() for t in batch["_text"]):
+                others = batch.slice(at, len(group)).columns[:-1]
+                at += len(group)
+                yield pa.RecordBatch.from_arrays([*others, pa.array(bpe.encode(group), pa.binary())], [*batch.schema.names[:-1], ids_col])
 
     kept = docs.drop(text_col, ids_col)
     schema = T.StructType([*kept.schema.fields, T.StructField(ids_col, T.BinaryType())])
