@@ -195,7 +195,8 @@ def _clean_udf(automata: list[Broadcast], max_words: int, max_coverage: float):
 
         return texts.map(lambda t: "" if t is None else one(t)).astype(object)
 
-    return clean
+    # Otherwise the filter on the result would have every text cleaned twice.
+    return clean.asNondeterministic()
 
 
 LOWER = {c: c + 32 for c in range(65, 91)}
