@@ -105,6 +105,11 @@ def segment_daily_means(spark: SparkSession, data_dir: str, as_of=None, days: in
     return daily_segment_means(h)
 
 
+def segment_daily_means_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean scores of each segment (legacy aliases included) over the whole history."""
+    return daily_segment_means(_history(spark, data_dir))
+
+
 def transitions(history: DataFrame) -> DataFrame:
     """Per user, the two latest records with a known segment and what explains a change."""
     known = with_segment(history).where(F.col("segment").isNotNull())
@@ -516,6 +521,15 @@ WHERE segment IS NOT NULL AND created_at >= as_of - INTERVAL 7 DAY
 GROUP BY ALL
 """
 
+SEGMENT_DAILY_MEANS_ALL_SQL = f"""
+SELECT segment, created_at::DATE AS day, count(*)::BIGINT AS n,
+  avg(symptom_rhinorrhea) AS symptom_rhinorrhea, avg(symptom_congestion) AS symptom_congestion,
+  avg(symptom_sneezing) AS symptom_sneezing, avg(symptom_ocular) AS symptom_ocular
+FROM (SELECT *, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history)
+WHERE segment IS NOT NULL
+GROUP BY ALL
+"""
+
 SEGMENT_TRANSITIONS_SQL = f"""
 WITH k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS r
            FROM (SELECT *, {CANONICAL_SEGMENT_SQL} AS segment FROM score_history) WHERE segment IS NOT NULL),
