@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atopica.functions.numbers import nan_to_null
+from atopica.operators.quantiles import exact_quantiles
 from atopica.session import run_dir, store
 
 _B, _P, _N, _OFF = "__bucket", "__pos", "__npos", "__offset"
@@ -177,19 +178,13 @@ def iqr_fences(
 ) -> DataFrame:
     """One row with ``<c>__lo`` and ``<c>__hi``: Q1 - factor·IQR and Q3 + factor·IQR per column.
 
-    Exact quartiles interpolate linearly between order statistics (``percentile``); with
-    ``approx=True`` they come from ``percentile_approx`` and are values of the column, for data
-    too large to hold each column's distinct values in one aggregation buffer.
+    Exact quartiles interpolate linearly between order statistics; with ``approx=True`` they come from
+    ``percentile_approx`` and are values of the column.
     """
-    aggs = []
-    for c in columns:
-        q = (
-            F.percentile_approx(c, [0.25, 0.75], accuracy)
-            if approx
-            else F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75)))
-        )
-        aggs.append(q.alias(c))
-    quart = df.agg(*aggs)
+    if approx:
+        quart = df.agg(*[F.percentile_approx(c, [0.25, 0.75], accuracy).alias(c) for c in columns])
+    else:
+        quart = exact_quantiles(df, columns, [0.25, 0.75])
     out = []
     for c in columns:
         q1, q3 = F.col(c)[0], F.col(c)[1]

@@ -1,14 +1,8 @@
 """Clustering operators: scaled features, K-Means fits, nearest-centroid assignment, exact
 Euclidean silhouette, rule and centroid naming, and matched Jaccard agreement.
 
-Two execution paths:
-
-- **Whole tables** fit with MLlib ``KMeans`` (k-means|| initialisation, distributed Lloyd steps),
-  best of several starts by training cost, followed by Lloyd refinement in the DataFrame API
-  until assignments are stable, so every row ends nearest its cluster's mean.
-- **Bounded samples** (k sweeps, seed sweeps, bootstrap rounds) fit many small models at once:
-  the sample is replicated once per run and ``groupBy(run).applyInPandas`` runs a NumPy K-Means
-  in each task. Each group holds one copy of the sample, whose size is a parameter.
+K-Means runs (starts, values of k, seeds, bootstrap rounds) advance together: each step is one pass over the points in which
+every task adds up its points by run and nearest centroid, and only these sums are shuffled and reach the driver.
 
 The silhouette is quadratic in the number of points, so it is only computed on bounded samples:
 points are split into blocks, each block task receives the whole sample next to its own points
@@ -18,11 +12,11 @@ and sums distances per cluster with NumPy; point pairs are never materialised as
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -69,106 +63,125 @@ def nearest_centroid(vec: Column, centroids: np.ndarray) -> Column:
 
 
 # ---------------------------------------------------------------------------------------------
-# Whole-table fits with MLlib
-
-
-def fit_kmeans_best(
-    df: DataFrame,
-    vec_col: str,
-    k: int,
-    starts: int = 10,
-    seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-4,
-    weight_col: str | None = None,
-) -> np.ndarray:
-    """Centroids of the best of ``starts`` MLlib K-Means fits (lowest within-cluster cost),
-    refined with Lloyd steps until assignments no longer change."""
-    data = df.select(F.col(vec_col).alias("__arr"), *([weight_col] if weight_col else []))
-    assembled = data.select(
-        array_to_vector("__arr").alias("features"), *([weight_col] if weight_col else [])
-    ).persist()
-    best_cost, best = None, None
-    try:
-        for i in range(starts):
-            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features")
-            if weight_col:
-                km = km.setWeightCol(weight_col)
-            model = km.fit(assembled)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best_cost, best = cost, np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    finally:
-        assembled.unpersist()
-    return lloyd_refine(df, vec_col, best)
+# K-Means: many runs advance together
+
+# Rows from which starting centroids are drawn. Every later step uses all rows.
+SEED_ROWS = 5000
+
+
+def spread_centroids(x: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` rows of ``x`` that lie far apart: each is drawn with the squared distance to the nearest earlier one as weight."""
+    rng = np.random.default_rng(seed)
+    chosen = [x[rng.integers(len(x))]]
+    while len(chosen) < k:
+        gap = np.min([((x - c) ** 2).sum(1) for c in chosen], axis=0)
+        chosen.append(x[rng.choice(len(x), p=gap / gap.sum()) if gap.any() else rng.integers(len(x))])
+    return np.array(chosen)
+
+
+def _vectors(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def lloyd_refine(df: DataFrame, vec_col: str, centroids: np.ndarray, max_steps: int = 1000) -> np.ndarray:
-    """Alternate nearest-centroid assignment and mean updates until the centroids stop moving.
+def cluster_sums(points: DataFrame, centroids: np.ndarray, weight_at: Sequence[int] | None = None) -> np.ndarray:
+    """[run, cluster, d + 2]: per run of ``centroids`` [run, cluster, d], the sum of each cluster's points, their number and
+    their summed squared distance. ``points`` holds ``v`` and, with ``weight_at``, ``w``: run r weighs points by w[weight_at[r]].
 
-    Each step is one distributed aggregate returning k x d means. A cluster that empties keeps
-    its previous centroid.
+    Tasks send one table of sums each, whatever the number of rows.
     """
-    cents = np.array(centroids, dtype=float)
-    k, d = cents.shape
-    data = df.select(F.col(vec_col).alias("v")).persist()
+    runs, k, d = centroids.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((runs, k, d + 2))
+        for batch in batches:
+            x = _vectors(batch.column(0), d)
+            w = _vectors(batch.column(1), len(batch.column(1)[0])) if weight_at is not None and len(x) else None
+            for r in range(runs):
+                gaps = np.stack([((x - c) ** 2).sum(1) for c in centroids[r]], axis=1)
+                near = gaps.argmin(1)
+                member = (near[:, None] == np.arange(k)) * (1.0 if w is None else w[:, weight_at[r], None])
+                total[r, :, :d] += member.T @ x
+                total[r, :, d] += member.sum(0)
+                total[r, :, d + 1] += member.T @ gaps[np.arange(len(x)), near]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
+
+    sums = points.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    out = np.zeros(runs * k * (d + 2))
+    for row in sums.collect():
+        out[row["place"]] = row["total"]
+    return out.reshape(runs, k, d + 2)
+
+
+def settle(
+    points: DataFrame, centroids: np.ndarray, tol: float, weight_at: Sequence[int] | None = None, max_steps: int = 1000
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move all runs' centroids to the means of their clusters until none moves by more than ``tol``: (centroids, costs).
+
+    Each step is one pass over the points for all runs that still move. A cluster that empties keeps its centroid.
+    """
+    cents, costs = centroids.copy(), np.zeros(len(centroids))
+    moving = np.arange(len(cents))
+    for _ in range(max_steps):
+        sums = cluster_sums(points, cents[moving], None if weight_at is None else [weight_at[r] for r in moving])
+        size = sums[:, :, -2:-1]
+        means = np.where(size > 0, sums[:, :, :-2] / np.where(size > 0, size, 1), cents[moving])
+        costs[moving] = sums[:, :, -1].sum(1)
+        still = np.isclose(means, cents[moving], rtol=0, atol=tol).all(axis=(1, 2))
+        cents[moving] = means
+        moving = moving[~still]
+        if not len(moving):
+            return cents, costs
+    raise RuntimeError(f"centroids still move after {max_steps} steps")
+
+
+def fit_kmeans(
+    df: DataFrame, vec_col: str, plans: Sequence[tuple[int, int]], starts: int = 10, weights_col: str | None = None
+) -> tuple[list[np.ndarray], list[float]]:
+    """Centroids and cost of the best of ``starts`` fits for each (k, seed) of ``plans``.
+
+    With ``weights_col``, an array per row, plan i weighs each row by item i. The best fit of each plan is refined until its
+    centroids stand still, so every row ends nearest to its own cluster's mean.
+    """
+    columns = [F.col(vec_col).alias("v"), *([F.col(weights_col).cast("array<double>").alias("w")] if weights_col else [])]
+    points = df.select(*columns).persist()
     try:
-        for _ in range(max_steps):
-            assigned = data.select("v", nearest_centroid(F.col("v"), cents).alias("c"))
-            rows = assigned.groupBy("c").agg(*[F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(d)]).collect()
-            new = cents.copy()
-            for r in rows:
-                new[int(r["c"])] = [r[f"m{i}"] for i in range(d)]
-            if np.allclose(new, cents, rtol=0, atol=1e-12):
-                return new
-            cents = new
+        drawn = points.orderBy(F.xxhash64("v", F.monotonically_increasing_id())).select("v").limit(SEED_ROWS).collect()
+        if not drawn:
+            raise ValueError("no rows to cluster")
+        sample = np.array([r["v"] for r in drawn], float)
+        # Plans with fewer clusters are filled up with centroids that no row is nearest to.
+        cents = np.full((len(plans) * starts, max(k for k, _ in plans), sample.shape[1]), np.inf)
+        for i, (k, seed) in enumerate(plans):
+            for j in range(starts):
+                cents[i * starts + j, :k] = spread_centroids(sample, k, seed * 1000 + j)
+        plan_of = np.repeat(np.arange(len(plans)), starts)
+        cents, costs = settle(points, cents, 1e-3, plan_of if weights_col else None)
+        best = [int(i * starts + costs[i * starts : (i + 1) * starts].argmin()) for i in range(len(plans))]
+        cents, costs = settle(points, cents[best], 1e-12, range(len(plans)) if weights_col else None)
     finally:
-        data.unpersist()
-    raise RuntimeError(f"centroids still move after {max_steps} steps")
+        points.unpersist()
+    return [c[:k] for c, (k, _) in zip(cents, plans)], costs.tolist()
 
 
-# ---------------------------------------------------------------------------------------------
-# NumPy kernels for bounded samples (run inside tasks)
+def fit_kmeans_best(df: DataFrame, vec_col: str, k: int, starts: int = 10, seed: int = 42) -> np.ndarray:
+    """Centroids of the best of ``starts`` fits."""
+    return fit_kmeans(df, vec_col, [(k, seed)], starts)[0][0]
 
 
-def kmeans_numpy(
-    x: np.ndarray, k: int, seed: int, n_init: int = 10, max_iter: int = 300, tol: float = 1e-4, weights: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Best of ``n_init`` k-means++ / Lloyd fits: (centroids, labels, inertia)."""
-    rng = np.random.default_rng(seed)
-    n = len(x)
-    w = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
-    tol_abs = tol * float(np.mean(np.var(x, axis=0))) if n else 0.0
-    best = None
-    for _ in range(n_init):
-        cents = np.empty((k, x.shape[1]))
-        first = rng.choice(n, p=w / w.sum())
-        cents[0] = x[first]
-        d2 = ((x - cents[0]) ** 2).sum(1)
-        for j in range(1, k):
-            p = w * d2
-            total = p.sum()
-            idx = rng.choice(n, p=p / total) if total > 0 else rng.integers(n)
-            cents[j] = x[idx]
-            d2 = np.minimum(d2, ((x - cents[j]) ** 2).sum(1))
-        for _ in range(max_iter):
-            dist = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(2)
-            labels = dist.argmin(1)
-            new = cents.copy()
-            for j in range(k):
-                m = labels == j
-                if m.any():
-                    new[j] = np.average(x[m], axis=0, weights=w[m])
-            shift = ((new - cents) ** 2).sum()
-            cents = new
-            if shift <= tol_abs:
-                break
-        dist = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(2)
-        labels = dist.argmin(1)
-        inertia = float((w * dist[np.arange(n), labels]).sum())
-        if best is None or inertia < best[2]:
-            best = (cents, labels, inertia)
-    return best
+def with_clusters(df: DataFrame, vec_col: str, fits: Sequence[np.ndarray]) -> DataFrame:
+    """``df`` repeated per fit, with ``run`` (the fit's position) and ``cluster``."""
+
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, fits[0].shape[1]))
+        near = [np.stack([((x - c) ** 2).sum(1) for c in fit], axis=1).argmin(1) for fit in fits]
+        return pd.Series(list(np.stack(near, axis=1)))
+
+    return df.select("*", F.posexplode(nearest(F.col(vec_col))).alias("run", "cluster"))
+
+
+# ---------------------------------------------------------------------------------------------
+# NumPy kernels for bounded samples (run inside tasks)
 
 
 def silhouette_values(x: np.ndarray, labels: np.ndarray, ref_x: np.ndarray, ref_labels: np.ndarray, block: int = 512) -> np.ndarray:
@@ -218,55 +231,7 @@ def best_matching_jaccard(a: np.ndarray, b: np.ndarray, k: int, weights: np.ndar
 
 
 # ---------------------------------------------------------------------------------------------
-# Distributed drivers of the kernels
-
-
-RUN_RESULT = T.StructType(
-    [
-        T.StructField("run", T.LongType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("seed", T.LongType()),
-        T.StructField("inertia", T.DoubleType()),
-        T.StructField("centroids", T.ArrayType(T.ArrayType(T.DoubleType()))),
-        T.StructField("keys", T.ArrayType(T.LongType())),
-        T.StructField("labels", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-
-def fit_runs(points: DataFrame, key: str, vec_col: str, runs: DataFrame, n_init: int = 10, max_iter: int = 300, weight_col: str | None = None) -> DataFrame:
-    """Fit one NumPy K-Means per row of ``runs`` (run, k, seed) on the points, in parallel.
-
-    ``points`` must be a bounded sample: it is replicated once per run. When ``runs`` carries a
-    ``weight`` per (run, key) (bootstrap draws), pass ``weight_col`` and a ``points`` frame that
-    already holds the run column; only drawn points enter that run.
-    """
-    if "run" in points.columns:
-        rep = points.join(runs, "run")
-    else:
-        rep = points.crossJoin(F.broadcast(runs))
-    cols = ["run", "k", "seed", key, vec_col] + ([weight_col] if weight_col else [])
-    rep = rep.select(*cols)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key)
-        x = np.array(pdf[vec_col].tolist(), dtype=float)
-        k = int(pdf["k"].iloc[0])
-        w = pdf[weight_col].to_numpy(dtype=float) if weight_col else None
-        cents, labels, inertia = kmeans_numpy(x, k, int(pdf["seed"].iloc[0]), n_init=n_init, max_iter=max_iter, weights=w)
-        return pd.DataFrame(
-            {
-                "run": [int(pdf["run"].iloc[0])],
-                "k": [k],
-                "seed": [int(pdf["seed"].iloc[0])],
-                "inertia": [inertia],
-                "centroids": [cents.tolist()],
-                "keys": [pdf[key].astype("int64").tolist()],
-                "labels": [labels.astype("int32").tolist()],
-            }
-        )
-
-    return rep.groupBy("run").applyInPandas(fit, RUN_RESULT)
+# Silhouettes and agreement between clusterings
 
 
 SIL_RESULT = T.StructType([T.StructField("group", T.LongType()), T.StructField("n", T.LongType()), T.StructField("s_sum", T.DoubleType()), T.StructField("n_labels", T.IntegerType())])
@@ -300,31 +265,18 @@ def silhouette(points: DataFrame, key: str, vec_col: str, label_col: str, group_
     )
 
 
-def bootstrap_jaccard(points: DataFrame, key: str, vec_col: str, base_col: str, weight_col: str, n_init: int = 5) -> DataFrame:
-    """Per run: refit K-Means on the run's weighted draws (seed = run) and score the matched
-    Jaccard between the refit and the base labels over the drawn points, counting multiplicity.
+def matched_jaccard(labelled: DataFrame, k: int, base_col: str = "base", weight_col: str = "weight") -> DataFrame:
+    """(run, jaccard): per run, how well its clusters agree with the base clusters, counting each row ``weight`` times.
 
-    ``points`` holds (run, k, seed, key, vector, base label, weight); each run's group is one
-    bounded resample of the pool.
+    Rows are added up by run and pair of clusters first, so a task sees k * k numbers per run.
     """
 
-    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key)
-        x = np.array(pdf[vec_col].tolist(), dtype=float)
-        w = pdf[weight_col].to_numpy(dtype=float)
-        k = int(pdf["k"].iloc[0])
-        _c, labels, _i = kmeans_numpy(x, k, int(pdf["seed"].iloc[0]), n_init=n_init, weights=w)
-        jac = best_matching_jaccard(pdf[base_col].to_numpy(), labels, k, weights=w)
-        return pd.DataFrame({"run": [int(pdf["run"].iloc[0])], "jaccard": [jac]})
-
-    cols = ["run", "k", "seed", key, vec_col, base_col, weight_col]
-    return points.select(*cols).groupBy("run").applyInPandas(refit, "run long, jaccard double")
-
+    def score(overlap: pd.DataFrame) -> pd.DataFrame:
+        jaccard = best_matching_jaccard(overlap["base"].to_numpy(), overlap["cluster"].to_numpy(), k, overlap["n"].to_numpy())
+        return pd.DataFrame({"run": [int(overlap["run"].iloc[0])], "jaccard": [jaccard]})
 
-def run_labels(fits: DataFrame, key: str) -> DataFrame:
-    """Explode per-run label arrays back to rows (run, key, cluster)."""
-    z = fits.select("run", F.arrays_zip("keys", "labels").alias("z")).select("run", F.explode("z").alias("e"))
-    return z.select("run", F.col("e.keys").alias(key), F.col("e.labels").alias("cluster"))
+    overlaps = labelled.groupBy("run", F.col(base_col).alias("base"), "cluster").agg(F.sum(weight_col).cast("double").alias("n"))
+    return overlaps.groupBy("run").applyInPandas(score, "run int, jaccard double")
 
 
 def squared_silhouette(df: DataFrame, vec: str, label: str) -> float | None:

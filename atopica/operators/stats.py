@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atopica.operators.quantiles import exact_quantiles
 from atopica.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -20,22 +21,20 @@ ship_by_value(__name__)
 
 def describe(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per column: n, mean, sample deviation, min, quartiles and max over non-null values."""
+    if approx:
+        quartiles = df.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q") for c in columns])
+    else:
+        quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75]).toDF(*[f"{c}__q" for c in columns])
     aggs = []
     for c in columns:
-        q = (
-            F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
-            if approx
-            else F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        )
         aggs += [
             F.count(c).alias(f"{c}__n"),
             F.avg(c).alias(f"{c}__mean"),
             F.stddev_samp(c).alias(f"{c}__sd"),
             F.min(c).cast("double").alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs).crossJoin(quartiles)
     rows = [
         F.struct(
             F.lit(c).alias("column"),

@@ -21,6 +21,7 @@ from atopica.operators.features import (
     symptom_scores,
 )
 from atopica.plans.common import output_dir, store
+from atopica.session import run_dir
 from atopica.sources.tables import ALLERGENS, read_table
 
 CLIPPED_FEATURES = ("rhinitis_onset_age", "rhinitis_duration", "food_allergy_count")
@@ -71,6 +72,7 @@ def build_feature_table(cohort: DataFrame) -> DataFrame:
         "is_female",
     )
     filled = cleaning.ordered_fill(feats, ["rhinitis_duration"], order_by=["SUBJECT_ID"], method="linear")
+    filled = store(filled, run_dir(filled.sparkSession, "filled"))
     fences = cleaning.iqr_fences(filled, CLIPPED_FEATURES)
     clipped = cleaning.clip_to_fences(filled, CLIPPED_FEATURES, fences)
     return symptom_scores(clipped).select(*FEATURE_TABLE_COLUMNS)

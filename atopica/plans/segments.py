@@ -1,8 +1,8 @@
 """Segmentation jobs: clustering rhinitis patients and diary entries, choosing and comparing k,
 and testing how stable the segments are (holdout drift, seed sweeps, bootstrap Jaccard).
 
-Whole-table fits use MLlib; the sweeps over k, seeds and bootstrap rounds fit on bounded
-samples in parallel tasks (see ``operators.clustering``). Only model-sized values (centroids,
+All starts, values of k, seeds and bootstrap rounds of a job advance together in each pass over the
+rows (see ``operators.clustering``). Only model-sized values (centroids,
 scalers, per-cluster means) reach the driver.
 """
 
@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atopica.functions.labels import RULE_SEGMENTS
 from atopica.functions.scores import DIARY_SCORES
 from atopica.operators import clustering as cl
 from atopica.operators import sampling
@@ -25,7 +26,6 @@ from atopica.sources.tables import read_table
 SEGMENT_K = 3
 STARTS = 10
 SEED = 42
-MAX_ITER = 300
 SAMPLE_N = 10000
 # Seeds of the seed-stability sweep.
 STABILITY_SEEDS = (0, 7, 13, 21, 42, 55, 77, 88, 99, 123)
@@ -51,7 +51,7 @@ def segment_features(features: DataFrame, out: str | None = None, k: int = SEGME
     feats = list(SEGMENTATION_FEATURES)
     scaler = cl.fit_scaler(features, feats)
     data = features.withColumn("v", cl.scaled_array(feats, scaler))
-    cents = cl.fit_kmeans_best(data, "v", k, starts=starts, seed=seed, max_iter=MAX_ITER)
+    cents = cl.fit_kmeans_best(data, "v", k, starts=starts, seed=seed)
     assigned = data.withColumn("cluster", cl.nearest_centroid(F.col("v"), cents).cast("int"))
     rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in feats]).collect()
     names = cl.name_by_rules({int(r["cluster"]): {c: r[c] for c in feats} for r in rows})
@@ -88,7 +88,7 @@ def diary_symptom_segments(spark: SparkSession, data_dir: str, out_dir: str | No
     usable = store(diary.where(usable_cond).select("entry_id", *DIARY_SCORES), f"{out}/usable")
     scaler = cl.fit_scaler(usable, DIARY_SCORES)
     data = usable.withColumn("v", cl.scaled_array(DIARY_SCORES, scaler))
-    cents = cl.fit_kmeans_best(data, "v", k, starts=STARTS, seed=SEED, max_iter=MAX_ITER)
+    cents = cl.fit_kmeans_best(data, "v", k, starts=STARTS, seed=SEED)
     names = cl.name_by_centroids(cents, DIARY_SCORES.index("nasal_congestion"), DIARY_SCORES.index("eye_itching"))
     save_model(
         spark,
@@ -117,67 +117,56 @@ def _scaled_clinical(spark: SparkSession, data_dir: str, features=CLINICAL_FEATU
 def silhouette_score(spark: SparkSession, data_dir: str, n: int = SAMPLE_N, seed: int = SEED) -> DataFrame:
     """Euclidean silhouette of the rule segments on the fixed sample of scaled clinical features."""
     data, _ = _scaled_clinical(spark, data_dir)
-    sample = sampling.exact_sample(data, "SUBJECT_ID", n, seed).withColumn(
-        "label", F.dense_rank().over(Window.orderBy("segment"))
-    )
+    ids = F.create_map(*[F.lit(x) for i, name in enumerate(RULE_SEGMENTS) for x in (name, i)])
+    sample = sampling.exact_sample(data, "SUBJECT_ID", n, seed).withColumn("label", ids[F.col("segment")])
     sil = cl.silhouette(sample, "SUBJECT_ID", "v", "label")
     total = sample.agg(F.count(F.lit(1)).alias("n"))
     return total.join(sil.select("silhouette"), how="left").select("n", "silhouette")
 
 
-def _sample_fits(sample: DataFrame, ks, seeds, n_init=STARTS) -> DataFrame:
-    spark = sample.sparkSession
-    runs = spark.createDataFrame(
-        [(i, int(k), int(s)) for i, (k, s) in enumerate((k, s) for k in ks for s in seeds)], "run long, k int, seed long"
-    )
-    return cl.fit_runs(sample, "SUBJECT_ID", "v", runs, n_init=n_init)
-
-
-def _silhouette_of_runs(sample: DataFrame, fits: DataFrame) -> DataFrame:
-    labels = cl.run_labels(fits, "SUBJECT_ID")
-    pts = labels.join(sample.select("SUBJECT_ID", "v"), "SUBJECT_ID")
-    return cl.silhouette(pts, "SUBJECT_ID", "v", "cluster", group_col="run").withColumnRenamed("group", "run")
+def _fit_sample(sample: DataFrame, plans: list[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Fit each (k, seed) on the sample: (run, k, seed, inertia, silhouette), and the sample with run and cluster."""
+    fits, costs = cl.fit_kmeans(sample, "v", plans, STARTS)
+    labelled = cl.with_clusters(sample, "v", fits)
+    rows = [(i, k, seed, cost) for i, ((k, seed), cost) in enumerate(zip(plans, costs))]
+    runs = sample.sparkSession.createDataFrame(rows, "run int, k int, seed long, inertia double")
+    scores = cl.silhouette(labelled, "SUBJECT_ID", "v", "cluster", group_col="run").select(F.col("group").cast("int").alias("run"), "silhouette")
+    return runs.join(scores, "run"), labelled
 
 
-def choose_k(spark: SparkSession, data_dir: str, ks=range(2, 9), n: int = SAMPLE_N, seed: int = SEED) -> DataFrame:
+def choose_k(spark: SparkSession, data_dir: str, out_dir: str | None = None, ks=range(2, 9), n: int = SAMPLE_N, seed: int = SEED) -> DataFrame:
     """Inertia and silhouette of the best fit for each k on the scaled sample; flags the first
     k with the highest silhouette."""
     data, _ = _scaled_clinical(spark, data_dir)
-    sample = sampling.exact_sample(data, "SUBJECT_ID", n, seed).select("SUBJECT_ID", "v").persist()
-    fits = _sample_fits(sample, list(ks), [seed]).persist()
-    sil = _silhouette_of_runs(sample, fits)
-    res = fits.select("run", "k", "inertia").join(sil.select("run", "silhouette"), "run").drop("run")
+    out = output_dir(spark, "choose_k", out_dir)
+    sample = store(sampling.exact_sample(data, "SUBJECT_ID", n, seed).select("SUBJECT_ID", "v"), f"{out}/sample")
+    fits, _ = _fit_sample(sample, [(k, seed) for k in ks])
+    res = store(fits.select("k", "inertia", "silhouette"), f"{out}/fits")
     best = res.agg(F.min_by("k", F.struct((-F.col("silhouette")).alias("s"), F.col("k"))).alias("best_k"))
     return res.crossJoin(best).withColumn("best", F.col("k") == F.col("best_k")).orderBy("k")
 
 
-def compare_k(spark: SparkSession, data_dir: str, ks=(2, 3, 4), n: int = SAMPLE_N, seed: int = SEED) -> DataFrame:
+def compare_k(spark: SparkSession, data_dir: str, out_dir: str | None = None, ks=(2, 3, 4), n: int = SAMPLE_N, seed: int = SEED) -> DataFrame:
     """For each k: sizes, shares and feature means of a full-data fit with its sample silhouette,
     and the silhouette of a refit on the sample."""
-    data, _ = _scaled_clinical(spark, data_dir)
-    data = data.persist()
-    sample = sampling.exact_sample(data, "SUBJECT_ID", n, seed).select("SUBJECT_ID").persist()
-    frames = []
-    for k in ks:
-        cents = cl.fit_kmeans_best(data, "v", k, starts=STARTS, seed=seed, max_iter=MAX_ITER)
-        assigned = data.withColumn("cluster", cl.nearest_centroid(F.col("v"), cents).cast("int"))
-        sil_full = cl.silhouette(assigned.join(sample, "SUBJECT_ID"), "SUBJECT_ID", "v", "cluster").select(
-            F.col("silhouette").alias("sample_silhouette")
-        )
-        total = assigned.agg(F.count(F.lit(1)).alias("__t"))
-        prof = assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.bround(F.avg(c), 3).alias(f"{c}_mean") for c in CLINICAL_FEATURES]
-        )
-        frames.append(
-            prof.crossJoin(total).crossJoin(sil_full).withColumn("share", F.col("n") / F.col("__t")).drop("__t").withColumn("k", F.lit(k))
-        )
-    full = frames[0]
-    for f in frames[1:]:
-        full = full.unionByName(f)
-    refit = _sample_fits(data.join(sample, "SUBJECT_ID").select("SUBJECT_ID", "v"), list(ks), [seed]).persist()
-    refit_sil = _silhouette_of_runs(data.join(sample, "SUBJECT_ID"), refit).join(refit.select("run", "k"), "run")
-    return full.join(refit_sil.select("k", F.col("silhouette").alias("refit_silhouette")), "k", "left").select(
-        "k", "cluster", "n", "share", *[f"{c}_mean" for c in CLINICAL_FEATURES], "sample_silhouette", "refit_silhouette"
+    out = output_dir(spark, "compare_k", out_dir)
+    scaled, _ = _scaled_clinical(spark, data_dir)
+    data = store(scaled, f"{out}/scaled")
+    sample = store(sampling.exact_sample(data, "SUBJECT_ID", n, seed).select("SUBJECT_ID", "v"), f"{out}/sample")
+    plans = [(k, seed) for k in ks]
+    fits, _ = cl.fit_kmeans(data, "v", plans, STARTS)
+    k_of_run = F.array(*[F.lit(k) for k in ks])[F.col("run")]
+    sizes = cl.with_clusters(data, "v", fits).groupBy(k_of_run.alias("k"), "cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.bround(F.avg(c), 3).alias(f"{c}_mean") for c in CLINICAL_FEATURES]
+    )
+    total = data.agg(F.count(F.lit(1)).alias("rows"))
+    of_sample = cl.silhouette(cl.with_clusters(sample, "v", fits), "SUBJECT_ID", "v", "cluster", group_col="run")
+    of_sample = of_sample.withColumn("run", F.col("group").cast("int")).select(k_of_run.alias("k"), F.col("silhouette").alias("sample_silhouette"))
+    refits, _ = _fit_sample(sample, plans)
+    return (
+        sizes.crossJoin(total).withColumn("share", F.col("n") / F.col("rows"))
+        .join(of_sample, "k", "left").join(refits.select("k", F.col("silhouette").alias("refit_silhouette")), "k", "left")
+        .select("k", "cluster", "n", "share", *[f"{c}_mean" for c in CLINICAL_FEATURES], "sample_silhouette", "refit_silhouette")
     )
 
 
@@ -199,7 +188,7 @@ def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = output_dir(spark, "holdout_drift", out_dir)
     data = sampling.holdout_split(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", test_share, seed).persist()
-    cents = cl.fit_kmeans_best(data.where(F.col("part") == "train"), "v", k, starts=STARTS, seed=seed, max_iter=MAX_ITER)
+    cents = cl.fit_kmeans_best(data.where(F.col("part") == "train"), "v", k, starts=STARTS, seed=seed)
     assigned = data.withColumn("cluster", cl.nearest_centroid(F.col("v"), cents).cast("int"))
     grid = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
     counts = assigned.groupBy("cluster").agg(
@@ -226,12 +215,10 @@ def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def seed_stability(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENT_K, seeds=STABILITY_SEEDS, n: int = SAMPLE_N) -> DataFrame:
     """Refit one sample for each seed: silhouette and sizes per seed, their spread and a verdict."""
     out = output_dir(spark, "seed_stability", out_dir)
-    sample = sampling.exact_sample(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", n, SEED).select("SUBJECT_ID", "v").persist()
-    fits = _sample_fits(sample, [k], list(seeds)).persist()
-    sil = _silhouette_of_runs(sample, fits)
-    per_seed = fits.select("run", "seed").join(sil.select("run", "silhouette"), "run").join(
-        cl.run_labels(fits, "SUBJECT_ID").groupBy("run").pivot("cluster", list(range(k))).count(), "run"
-    )
+    sample = store(sampling.exact_sample(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", n, SEED).select("SUBJECT_ID", "v"), f"{out}/sample")
+    fits, labelled = _fit_sample(sample, [(k, s) for s in seeds])
+    sizes = labelled.groupBy("run").pivot("cluster", list(range(k))).count()
+    per_seed = store(fits.select("run", "seed", "silhouette").join(sizes, "run"), f"{out}/seeds")
     summary = per_seed.agg(
         F.avg("silhouette").alias("mean_silhouette"),
         F.stddev_pop("silhouette").alias("std_silhouette"),
@@ -251,13 +238,16 @@ def bootstrap_stability(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_dir(spark, "bootstrap_stability", out_dir)
     pool = sampling.exact_sample(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", pool_n, seed).select("SUBJECT_ID", "v")
     pool = store(pool, f"{out}/pool")
-    base_fit = cl.fit_runs(pool, "SUBJECT_ID", "v", spark.createDataFrame([(0, k, seed)], "run long, k int, seed long"))
-    base = cl.run_labels(base_fit, "SUBJECT_ID").select("SUBJECT_ID", F.col("cluster").alias("base"))
-    draws = sampling.bootstrap_weights(pool, "SUBJECT_ID", rounds, seed).withColumnRenamed("round", "run")
-    pts = draws.join(pool, "SUBJECT_ID").join(base, "SUBJECT_ID")
-    runs = spark.range(rounds).select(F.col("id").alias("run"), F.lit(k).alias("k"), F.col("id").alias("seed"))
-
-    per_round = cl.bootstrap_jaccard(pts.join(runs, "run"), "SUBJECT_ID", "v", "base", "weight")
+    base = cl.fit_kmeans_best(pool, "v", k, starts=STARTS, seed=seed)
+    draws = sampling.bootstrap_weights(pool, "SUBJECT_ID", rounds, seed).groupBy("SUBJECT_ID").agg(
+        F.map_from_entries(F.collect_list(F.struct("round", "weight"))).alias("drawn")
+    )
+    times = F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), lambda r: F.coalesce(F.try_element_at("drawn", r), F.lit(0)))
+    points = pool.join(draws, "SUBJECT_ID").select("v", times.alias("times"), cl.nearest_centroid(F.col("v"), base).alias("base"))
+    points = store(points, f"{out}/draws")
+    fits, _ = cl.fit_kmeans(points, "v", [(k, r) for r in range(rounds)], starts=5, weights_col="times")
+    labelled = cl.with_clusters(points, "v", fits).withColumn("weight", F.col("times")[F.col("run")])
+    per_round = store(cl.matched_jaccard(labelled, k), f"{out}/rounds")
     summary = per_round.agg(
         F.avg("jaccard").alias("mean_jaccard"),
         F.stddev_pop("jaccard").alias("std_jaccard"),
