@@ -38,6 +38,11 @@ def with_features(df: DataFrame, features: Sequence[str], out: str = "features")
     )
 
 
+def with_absent_as_zero(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with a column of 0 for every feature that it lacks."""
+    return df.withColumns({c: F.lit(0.0) for c in features if c not in df.columns})
+
+
 def validation_flag(key: str, share: float = 0.1, seed: int = 42) -> F.Column:
     """A repeatable ``share`` of rows (by hash of the key) held out for early stopping."""
     return F.pmod(F.xxhash64(F.lit(f"val:{seed}"), F.col(key)), F.lit(1000)) < int(share * 1000)
@@ -94,7 +99,10 @@ def save_bundle(spark, path: str, models: dict[int, GBTClassificationModel], fea
 
 
 def load_bundle(spark, path: str) -> tuple[dict[int, GBTClassificationModel], dict]:
+    """The class models and metadata; raises an error if a model, the features or the label map is missing."""
     meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
+    if not (meta["classes"] and meta["features"] and meta["label_map"]):
+        raise ValueError(f"{path}: incomplete bundle")
     models = {int(c): GBTClassificationModel.load(f"{path}/class_{c}") for c in meta["classes"]}
     return models, meta
 

@@ -42,11 +42,14 @@ def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_dir(spark, "segment_classifier", out_dir)
     table, label_map, models = train_classifier(spark, data_dir, out)
     scored = classify.predict_one_vs_rest(table, CLIN8, models)
-    acc = scored.agg(F.avg((F.col("predicted") == F.col("cluster")).cast("double"))).first()[0]
-    classify.save_bundle(
-        spark, f"{out}/classifier", models, CLIN8, label_map,
-        {"train_accuracy": acc, "best_iteration": {str(c): m.getNumTrees for c, m in models.items()}},
-    )
+    right = (F.col("predicted") == F.col("cluster")).cast("double")
+    held_out = classify.validation_flag("SUBJECT_ID")
+    scores = scored.agg(
+        F.avg(F.when(held_out, right)).alias("validation_accuracy"), F.count_if(held_out).alias("validation_rows"),
+        F.avg(F.when(~held_out, right)).alias("train_accuracy"),
+    ).first().asDict()
+    trees = {str(c): m.getNumTrees for c, m in models.items()}
+    classify.save_bundle(spark, f"{out}/classifier", models, CLIN8, label_map, {**scores, "best_iteration": trees})
     return store(scored.select("SUBJECT_ID", "cluster", "predicted", "p0", "p1", "p2", "confidence"), f"{out}/scores")
 
 

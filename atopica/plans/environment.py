@@ -288,13 +288,18 @@ def next_forecast(spark: SparkSession, data_dir: str, fallback: str = FALLBACK_P
     return out.select("request_id", *[F.col(f"forecast.{c}").alias(c) for c in ("base_date", "base_time", "forecast_time", "temperature", "humidity", "precipitation")])
 
 
+def daily_dust(readings: DataFrame) -> DataFrame:
+    """Mean dust per station and day, over one reading per hour."""
+    hours = unique_readings(readings, valid_only=False)
+    return hours.groupBy("station", F.to_date("reading_time").alias("date")).agg(
+        F.avg("pm10").alias("pm10_mean"), F.avg("pm25").alias("pm25_mean"), F.count("pm10").alias("n_readings")
+    )
+
+
 def diary_air_exposure(spark: SparkSession, data_dir: str, fallback: str = FALLBACK_PLACE) -> DataFrame:
     """Each diary entry with the daily mean dust at its user's monitoring station."""
     readings, _ = _air(spark, data_dir)
-    uniq = unique_readings(readings, valid_only=False)
-    station_day = uniq.groupBy("station", F.to_date("reading_time").alias("date")).agg(
-        F.avg("pm10").alias("pm10_mean"), F.avg("pm25").alias("pm25_mean"), F.count("pm10").alias("n_readings")
-    )
+    station_day = daily_dust(readings)
     panel = read_table(spark, data_dir, "diary_panel").select("user_id", "place")
     users = resolve_places(panel, read_table(spark, data_dir, "stations"), "place", fallback).select("user_id", "station")
     same_place = F.lower(F.trim("place")) == F.lower(F.trim(F.lit(fallback)))
@@ -317,6 +322,47 @@ def diary_air_exposure(spark: SparkSession, data_dir: str, fallback: str = FALLB
     )
 
 
+def local_environment_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily environment of every place: dust of its station, weather of its forecast cell, pollen of its area.
+
+    Of several forecasts for an hour the latest issue counts. Days without any measure have no row.
+    """
+    air = daily_dust(_air(spark, data_dir)[0]).select("station", "date", F.col("pm10_mean").alias("pm10"), F.col("pm25_mean").alias("pm25"))
+    latest = F.struct("base_date", "base_time", "fetched_at", "payload_id", "fcst_time")
+    hours = _forecast(spark, data_dir)[0].where("forecast_time is not null").groupBy("nx", "ny", "forecast_time").agg(
+        F.max_by(F.struct("temperature", "humidity"), latest).alias("v")
+    )
+    weather = hours.groupBy("nx", "ny", F.to_date("forecast_time").alias("date")).agg(
+        F.avg("v.temperature").alias("temperature"), F.avg("v.humidity").alias("humidity")
+    )
+    day = F.try_to_timestamp(F.left("slot", F.lit(8)), F.lit("yyyyMMdd")).cast("date")
+    pollen = pollen_readings(spark, data_dir).groupBy("area_no", day.alias("date")).agg(
+        F.max(F.greatest(*feeds.POLLEN_SPECIES)).cast("double").alias("pollen_index")
+    )
+    places = F.broadcast(read_table(spark, data_dir, "stations").select("place", "station", "nx", "ny", "area_no"))
+    parts = [places.join(t, keys).drop("station", "nx", "ny", "area_no") for t, keys in ((air, "station"), (weather, ["nx", "ny"]), (pollen, "area_no"))]
+    together = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).where("date is not null")
+    measures = ("pm10", "pm25", "temperature", "humidity", "pollen_index")
+    days = together.groupBy("place", "date").agg(*[F.max(c).alias(c) for c in measures]).where(F.coalesce(*measures).isNotNull())
+    return store(days, f"{output_dir(spark, 'local_environment_daily', out_dir)}/days")
+
+
+def history_dust_backfill(spark: SparkSession, data_dir: str, max_age_hours: int = 24) -> DataFrame:
+    """History dust values; missing ones (null, NaN or the stored default 0) from the latest reading at the user's station.
+
+    A reading older than ``max_age_hours`` does not count; what cannot be filled is null.
+    """
+    history = read_table(spark, data_dir, "score_history").select("id", "user_id", "pm10", "pm25", to_local("created_at").alias("local_time"))
+    panel = read_table(spark, data_dir, "diary_panel").select("user_id", "place")
+    located = resolve_places(history.join(panel, "user_id", "left"), read_table(spark, data_dir, "stations"))
+    matched = latest_air(located, _air(spark, data_dir)[0], key="id")
+    recent = F.col("air.reading_time") >= F.col("local_time") - F.make_dt_interval(hours=F.lit(max_age_hours))
+    missing = {c: F.col(c).isNull() | F.isnan(c) | (F.col(c) == 0) for c in ("pm10", "pm25")}
+    measured = {c: F.when(recent, F.col(f"air.{c}")) for c in missing}
+    filled = [missing[c] & measured[c].isNotNull() for c in missing]
+    return matched.select("id", *[F.when(missing[c], measured[c]).otherwise(F.col(c)).alias(c) for c in missing], (filled[0] | filled[1]).alias("filled"))
+
+
 def station_conditions_board(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Current conditions for every station at ``as_of`` (local time).
 

@@ -8,8 +8,12 @@ lookups are the calendar-bounded as-of joins of ``plans.environment``.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atopica.functions.requests import FIELD_NAMES, validate_frame
 from atopica.functions.scores import SCORE_COLUMNS, risk_rules, severity, severity_band
@@ -17,8 +21,12 @@ from atopica.functions.times import to_local
 from atopica.operators.profiles import profile_probabilities
 from atopica.plans import environment as env
 from atopica.plans.common import output_dir, store
-from atopica.sources.tables import read_table
+from atopica.session import run_dir, storage_root
+from atopica.sources.tables import SCORE_HISTORY, read_table
 
+# History ids of scored requests have this bit set.
+REQUEST_IDS = 1 << 62
+HISTORY_LOG = T.StructType([T.StructField("request_id", T.LongType()), *SCORE_HISTORY.fields, T.StructField("created_date", T.DateType())])
 # Stored in the history when a reading is missing at scoring time.
 HISTORY_DEFAULTS = {"pm10": 0.0, "pm25": 0.0, "humidity": 50.0, "temperature": 20.0}
 
@@ -90,13 +98,13 @@ def assess(requests: DataFrame, stations: DataFrame, air_feed: DataFrame, foreca
 
 
 def history_records(assessed: DataFrame) -> DataFrame:
-    """Assessed requests as history rows with a stable id and defaults for missing readings.
+    """Assessed requests as history rows, with defaults for missing readings.
 
-    The id is a hash of the request id, so re-running an append after a failure produces the
-    same ids and the anti-join in ``append_history`` keeps the log free of repeats.
+    The id is the request id in a range of its own, so it is stable and meets no other record's id.
     """
     return assessed.select(
-        F.abs(F.xxhash64(F.lit("score_request"), F.col("request_id"))).alias("id"),
+        "request_id",
+        F.lit(REQUEST_IDS).bitwiseOR(F.col("request_id")).alias("id"),
         "user_id",
         F.col("segment").alias("cluster_label"),
         *SCORE_COLUMNS,
@@ -105,23 +113,34 @@ def history_records(assessed: DataFrame) -> DataFrame:
     )
 
 
-def append_history(records: DataFrame, history_path: str) -> DataFrame:
-    """Append records whose id is not yet in the history at ``history_path``; returns them."""
+def history_path(spark: SparkSession, data_dir: str) -> str:
+    """The history that all runs over ``data_dir`` share, batch and stream alike."""
+    return f"{storage_root(spark)}/history/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(HISTORY_LOG).parquet(path)
+
+
+def append_history(records: DataFrame, path: str) -> DataFrame:
+    """Append the records of requests that the history at ``path`` does not hold yet; returns all ``records``.
+
+    A repeated or resumed run therefore adds only what is missing. Only the days of the new records are compared.
+    """
     spark = records.sparkSession
+    dated = store(records.withColumn("created_date", F.to_date("created_at")), run_dir(spark, "history-staged"))
+    first, last = dated.agg(F.min("created_date"), F.max("created_date")).first()
+    new = dated.dropDuplicates(["request_id"])
     try:
-        existing = spark.read.parquet(history_path).select("id")
-        new = records.join(existing, "id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        known = read_history(spark, path).where(F.col("created_date").between(first, last)).select("request_id")
+        new = new.join(known, "request_id", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        new = records
-    staged = new.withColumn("created_date", F.to_date("created_at"))
-    # Range-partitioning on (date, id) writes few files per date folder while a busy date is
-    # still split over several tasks.
+    # Few files per day, while a busy day is still split over several tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = staged.repartitionByRange(parts, "created_date", "id")
-    staged.write.mode("append").partitionBy("created_date").parquet(history_path)
-    return new
+    new.repartitionByRange(parts, "created_date", "id").write.mode("append").partitionBy("created_date").parquet(path)
+    return dated.drop("request_id", "created_date")
 
 
 def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +157,12 @@ def request_assessment(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Assess every valid request and append the scored records to the history."""
     out = output_dir(spark, "request_assessment", out_dir)
     assessed = store(_assessed(spark, data_dir), f"{out}/assessed")
-    append_history(history_records(assessed), f"{out}/history")
+    append_history(history_records(assessed), f"{out_dir}/history" if out_dir else history_path(spark, data_dir))
     return assessed
 
 
 def history_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each scored request to a copy-free history log: the existing history's ids are
-    respected, new ids are stable, and missing readings take the stored defaults."""
-    out = output_dir(spark, "history_append", out_dir)
-    records = history_records(_assessed(spark, data_dir))
-    existing = read_table(spark, data_dir, "score_history").select("id")
-    fresh = store(records.join(existing, "id", "left_anti"), f"{out}/staged")
-    return append_history(fresh, f"{out}/history")
+    """Append each scored request to the history, unless the log or the ``score_history`` table has it; returns the records."""
+    known = read_table(spark, data_dir, "score_history").select("id")
+    records = history_records(_assessed(spark, data_dir)).join(known, "id", "left_anti")
+    return append_history(records, f"{out_dir}/history" if out_dir else history_path(spark, data_dir))

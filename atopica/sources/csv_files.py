@@ -16,13 +16,15 @@ FORMAT = {"quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "igno
 
 
 def header_orders(spark: SparkSession, path: str, names: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below ``path`` by the order of their columns. A header is a file's first line that holds all ``names``."""
+    """The files below ``path`` by the order of their columns. A header is a file's first line that holds all ``names``;
+    files without one stand under ``()``."""
     line = F.regexp_replace("value", r'^\x{FEFF}|["\r]', "")
     columns = F.transform(F.split(line, ","), lambda c: F.lower(F.trim(c)))
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), columns.alias("columns"), F.monotonically_increasing_id().alias("at"))
-    headers = lines.where(F.size(F.array_except(F.lit(names), "columns")) == 0).groupBy("file").agg(F.min_by("columns", "at").alias("columns"))
+    complete = F.size(F.array_except(F.lit(names), "columns")) == 0
+    headers = lines.groupBy("file").agg(F.min_by("columns", F.when(complete, F.col("at"))).alias("columns"))
     orders = headers.groupBy("columns").agg(F.collect_list("file").alias("files")).collect()
-    return {tuple(r["columns"]): r["files"] for r in orders}
+    return {tuple(r["columns"] or ()): r["files"] for r in orders}
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -33,16 +35,14 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     fields = SCHEMAS[table].fields
     names = [f.name.lower() for f in fields]
     orders = header_orders(spark, path, names)
-    read = {f for files in orders.values() for f in files}
-    others = spark.read.text(path).select(F.col("_metadata.file_path").alias("file")).distinct().where(~F.col("file").isin(*read)).head()
-    if others or not read:
-        raise ValueError(f"{others['file'] if others else path}: the header lacks columns of {table}")
+    if () in orders or not orders:
+        raise ValueError(f"{orders[()][0] if orders else path}: the header lacks columns of {table}")
     whole = None
     for columns, files in orders.items():
         places = {c: f"c{i}" for i, c in enumerate(columns)}
-        schema = ", ".join(f"{c} string" for c in places.values()) if len(places) == len(columns) else None
-        if schema is None:
+        if len(places) < len(columns):
             raise ValueError(f"{files[0]}: a column name stands twice in the header")
+        schema = ", ".join(f"{c} string" for c in places.values())
         rows = spark.read.options(**FORMAT).csv(files, schema=schema, header=True)
         typed = rows.select(*[F.nullif(F.col(places[n]), F.lit("")).cast(f.dataType).alias(f.name) for n, f in zip(names, fields)])
         whole = typed if whole is None else whole.unionByName(typed)

@@ -11,8 +11,8 @@ writes to sinks that survive restarts without losing or repeating input:
   to their own epoch folder (rewritten as a whole if the batch is replayed); the current table
   is the latest epoch's row per key.
 - ``stream_request_scoring``: each micro-batch of requests runs the batch assessment (validation,
-  profile scoring, as-of environment lookups) and is written to an epoch folder of the history,
-  so a replayed batch replaces its own output instead of appending twice.
+  profile scoring, as-of environment lookups) and is appended to the history that batch runs use too;
+  a replayed batch adds only the requests that are missing there.
 
 ``availableNow`` runs process everything present and stop; the same queries run continuously
 with a processing-time trigger.
@@ -138,8 +138,8 @@ def stream_segment_means(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_segment_means(spark, out)
 
 
-def request_scoring_query(spark: SparkSession, data_dir: str, out: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the request-scoring stream: each micro-batch is assessed and written to its epoch."""
+def request_scoring_query(spark: SparkSession, data_dir: str, out: str, history: str, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the request-scoring stream: each micro-batch is assessed and appended to ``history``."""
     stations = read_table(spark, data_dir, "stations")
     air = read_table(spark, data_dir, "air_feed")
     forecast = read_table(spark, data_dir, "forecast_feed")
@@ -148,8 +148,7 @@ def request_scoring_query(spark: SparkSession, data_dir: str, out: str, availabl
 
     def publish(batch: DataFrame, epoch: int) -> None:
         assessed = req_jobs.assess(batch, stations, air, forecast, guide)
-        records = req_jobs.history_records(assessed).withColumn("epoch", F.lit(epoch))
-        records.write.mode("overwrite").parquet(f"{out}/history/epoch={epoch}")
+        req_jobs.append_history(req_jobs.history_records(assessed), history)
         rejected = req_jobs.validated(batch).where("NOT valid").select("request_id", "user_id", "requested_at", "reasons")
         rejected.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
 
@@ -165,5 +164,6 @@ def request_scoring_query(spark: SparkSession, data_dir: str, out: str, availabl
 def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and score requests as they arrive; returns the history records written."""
     out = output_dir(spark, "stream_request_scoring", out_dir)
-    _run(request_scoring_query(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/history").drop("epoch")
+    history = f"{out_dir}/history" if out_dir else req_jobs.history_path(spark, data_dir)
+    _run(request_scoring_query(spark, data_dir, out, history))
+    return req_jobs.read_history(spark, history).drop("request_id", "created_date")
