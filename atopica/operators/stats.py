@@ -95,20 +95,74 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], names=("co
         F.avg("y").alias("ay"),
         F.min("x").alias("x_min"),
         F.max("x").alias("x_max"),
+        F.min("y").alias("y_min"),
+        F.max("y").alias("y_max"),
     )
-    labels = df.sparkSession.createDataFrame(
+    return _correlation_rows(agg, pairs, names)
+
+
+def daily_pearson(rows: DataFrame, table: DataFrame, pairs: Sequence[tuple[str, str]], on: str = "date", names=("col_a", "col_b")) -> DataFrame:
+    """``pairwise_pearson`` over ``rows`` joined to ``table`` by ``on``, for pairs whose x is a column of ``table``.
+
+    Such an x is the same for all rows of a day. So the rows are reduced to sums per day, and only these are joined and
+    expanded into pairs. The y of a pair may come from either side.
+    """
+
+    def sums(n, total, squares, low, high):
+        parts = {"n": n, "total": total, "squares": squares, "low": low, "high": high}
+        return F.struct(*[c.cast("double").alias(k) for k, c in parts.items()])
+
+    of_rows = [y for y in dict.fromkeys(y for _, y in pairs) if y in rows.columns]
+    daily = rows.groupBy(on).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[sums(F.count(y), F.sum(y), F.sum(F.col(y) * F.col(y)), F.min(y), F.max(y)).alias(y) for y in of_rows],
+    )
+
+    def y_sums(y: str):
+        if y in of_rows:
+            return F.col(y)
+        v, n = F.col(y), F.col("__rows")
+        return F.when(v.isNotNull(), sums(n, n * v, n * v * v, v, v))
+
+    entries = F.array(*[
+        F.when(F.col(x).isNotNull() & (y_sums(y)["n"] > 0), F.struct(F.lit(i).alias("i"), F.col(x).cast("double").alias("x"), y_sums(y).alias("y")))
+        for i, (x, y) in enumerate(pairs)
+    ])
+    long = daily.join(table, on).select(F.explode(F.array_compact(entries)).alias("e")).select("e.i", "e.x", "e.y.*")
+    agg = long.groupBy("i").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")).alias("sx"), F.sum("total").alias("sy"),
+        F.sum(F.col("n") * F.col("x") * F.col("x")).alias("xx"), F.sum("squares").alias("yy"), F.sum(F.col("x") * F.col("total")).alias("xy"),
+        F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("low").alias("y_min"), F.max("high").alias("y_max"),
+    )
+    centred = agg.select(
+        "i", "n", "x_min", "x_max", "y_min", "y_max", (F.col("sx") / F.col("n")).alias("ax"), (F.col("sy") / F.col("n")).alias("ay"),
+        (F.col("xx") - F.col("sx") * F.col("sx") / F.col("n")).alias("sxx"),
+        (F.col("yy") - F.col("sy") * F.col("sy") / F.col("n")).alias("syy"),
+        (F.col("xy") - F.col("sx") * F.col("sy") / F.col("n")).alias("sxy"),
+    )
+    return _correlation_rows(centred, pairs, names)
+
+
+def _correlation_rows(agg: DataFrame, pairs: Sequence[tuple[str, str]], names: tuple[str, str]) -> DataFrame:
+    """One row per pair from its number ``i``, n, means, ranges and sums of centred squares and products.
+
+    A column is constant when its range is empty; its sum of squares need not be exactly 0 then.
+    """
+    labels = agg.sparkSession.createDataFrame(
         [(i, x, y) for i, (x, y) in enumerate(pairs)], f"i int, {names[0]} string, {names[1]} string"
     )
     full = labels.join(F.broadcast(agg), "i", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
-    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    sxx, syy = [F.when(F.col(f"{c}_min") < F.col(f"{c}_max"), F.col(f"s{c}{c}")).otherwise(0.0) for c in "xy"]
+    sxy = F.col("sxy")
+    # The bounds stand inside the condition: greatest and least skip nulls.
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
     slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
     return full.select(
         names[0],
         names[1],
         n.cast("bigint").alias("n"),
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+        r.alias("r"),
         slope.alias("slope"),
         (F.col("ay") - slope * F.col("ax")).alias("intercept"),
         "x_min",

@@ -23,24 +23,24 @@ FOLDS = 5
 
 
 def _training_table(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, dict[int, str]]:
-    """Feature table with the segmentation cluster as target, and the cluster label map."""
-    feats = segments._feature_table(spark, data_dir, out)
-    labelled, bundle = segments.segment_features(feats)
-    table = store(labelled.select("SUBJECT_ID", *CLIN8, "cluster"), f"{out}/training")
-    segments.save_model(spark, f"{out}/segment_model", **bundle)
-    return table, {int(k): v for k, v in bundle["label_map"].items()}
+    """Feature table with the segmentation cluster as target, and the cluster label map; the segmentation is stored."""
+    table, label_map = segments.store_segments(segments.feature_table(spark, data_dir, out), f"{out}/segments")
+    return table.drop("cluster_label"), label_map
 
 
-def train_classifier(spark: SparkSession, data_dir: str, out: str):
-    table, label_map = _training_table(spark, data_dir, out)
-    models = classify.fit_one_vs_rest(table, CLIN8, "cluster", CLASSES, "SUBJECT_ID")
-    return table, label_map, models
+def fit_classifier(table: DataFrame):
+    return classify.fit_one_vs_rest(table, CLIN8, "cluster", CLASSES, "SUBJECT_ID")
 
 
 def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the boosted-tree segment classifier, save it as a bundle, score the training subjects."""
     out = output_dir(spark, "segment_classifier", out_dir)
-    table, label_map, models = train_classifier(spark, data_dir, out)
+    return train_and_save(*_training_table(spark, data_dir, out), out)
+
+
+def train_and_save(table: DataFrame, label_map: dict[int, str], out: str) -> DataFrame:
+    """Fit the classifier to ``table``, save it with its validation scores, and return the table's scores."""
+    models = fit_classifier(table)
     scored = classify.predict_one_vs_rest(table, CLIN8, models)
     right = (F.col("predicted") == F.col("cluster")).cast("double")
     held_out = classify.validation_flag("SUBJECT_ID")
@@ -49,7 +49,7 @@ def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.avg(F.when(~held_out, right)).alias("train_accuracy"),
     ).first().asDict()
     trees = {str(c): m.getNumTrees for c, m in models.items()}
-    classify.save_bundle(spark, f"{out}/classifier", models, CLIN8, label_map, {**scores, "best_iteration": trees})
+    classify.save_bundle(table.sparkSession, f"{out}/classifier", models, CLIN8, label_map, {**scores, "best_iteration": trees})
     return store(scored.select("SUBJECT_ID", "cluster", "predicted", "p0", "p1", "p2", "confidence"), f"{out}/scores")
 
 
@@ -71,8 +71,8 @@ def score_with_bundle(spark: SparkSession, records: DataFrame, bundle_path: str)
 def classifier_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the rhinitis feature table with a freshly saved classifier bundle."""
     out = output_dir(spark, "classifier_scores", out_dir)
-    table, label_map, models = train_classifier(spark, data_dir, out)
-    classify.save_bundle(spark, f"{out}/classifier", models, CLIN8, label_map)
+    table, label_map = _training_table(spark, data_dir, out)
+    classify.save_bundle(spark, f"{out}/classifier", fit_classifier(table), CLIN8, label_map)
     return score_with_bundle(spark, table.drop("cluster"), f"{out}/classifier")
 
 
@@ -80,7 +80,7 @@ def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Features ranked by mean impurity importance of the class models; top three named and
     those at or above the ``quantile`` of importances flagged."""
     out = output_dir(spark, "feature_importance", out_dir)
-    _table, _labels, models = train_classifier(spark, data_dir, out)
+    models = fit_classifier(_training_table(spark, data_dir, out)[0])
     imps = classify.mean_importances(models, len(CLIN8))
     cut = float(np.quantile(imps, quantile))
     order = sorted(range(len(CLIN8)), key=lambda i: (-imps[i], i))
@@ -92,7 +92,12 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, out_dir: str
     """Five stratified folds: accuracy, weighted F1 and best iteration per fold, mean and spread;
     the summed confusion matrix is stored."""
     out = output_dir(spark, "classifier_cross_validation", out_dir)
-    table, _labels = _training_table(spark, data_dir, out)
+    return cross_validate(_training_table(spark, data_dir, out)[0], out, k, seed)
+
+
+def cross_validate(table: DataFrame, out: str, k: int = FOLDS, seed: int = 42) -> DataFrame:
+    """``classifier_cross_validation`` of a table with the classifier's features and target."""
+    spark = table.sparkSession
     folded = store(sampling.stratified_folds(table, "SUBJECT_ID", "cluster", k, seed), f"{out}/folds")
     preds = []
     stats = []
@@ -180,14 +185,15 @@ def model_training_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns one row per step with where its output went and its headline figure.
     """
     out = output_dir(spark, "model_training_run", out_dir)
-    seg = segments.cohort_segments(spark, data_dir, f"{out}/segments")
-    drift = segments.holdout_drift(spark, data_dir, f"{out}/holdout")
-    clf = segment_classifier(spark, data_dir, f"{out}/classifier")
-    cv = classifier_cross_validation(spark, data_dir, f"{out}/cross_validation")
+    features = segments.feature_table(spark, data_dir, out)
+    seg, label_map = segments.store_segments(features, f"{out}/segments")
+    drift = segments.drift_report(features, f"{out}/holdout")
+    clf = train_and_save(seg.drop("cluster_label"), label_map, f"{out}/classifier")
+    cv = cross_validate(seg.drop("cluster_label"), f"{out}/cross_validation")
     store(drift, f"{out}/holdout/report")
     store(cv, f"{out}/cross_validation/report")
     rows = [
-        ("features", f"{out}/segments/features", "subjects", float(seg.count())),
+        ("features", f"{out}/features", "subjects", float(seg.count())),
         ("segments", f"{out}/segments/model", "clusters", float(seg.select("cluster").distinct().count())),
         ("holdout", f"{out}/holdout/report", "max_drift", float(drift.agg(F.max("max_drift")).first()[0] or 0.0)),
         ("classifier", f"{out}/classifier/classifier", "train_accuracy", float(clf.agg(F.avg((F.col("predicted") == F.col("cluster")).cast("double"))).first()[0] or 0.0)),

@@ -24,6 +24,7 @@ from atopica.functions.times import (
 from atopica.operators.asof import asof_backward
 from atopica.operators.ranking import top_k_per_group
 from atopica.plans.common import output_dir, store
+from atopica.session import run_dir
 from atopica.sources import feeds
 from atopica.sources.tables import read_table
 
@@ -209,7 +210,9 @@ def located_requests(spark: SparkSession, data_dir: str, fallback: str = FALLBAC
 
 def latest_air(located: DataFrame, readings: DataFrame, key: str = "request_id", time_col: str = "local_time") -> DataFrame:
     """Add ``air``: the station's latest valid reading at or before ``time_col``."""
-    uniq = unique_readings(readings)
+    # Stored, so that the lookup's several uses of the readings do not parse the payloads again.
+    uniq = unique_readings(readings).select("station", "reading_time", "pm10", "pm25", "o3")
+    uniq = store(uniq, run_dir(located.sparkSession, "air-readings"))
     return asof_backward(
         located, uniq, key, ["station"], time_col, "reading_time", ["pm10", "pm25", "o3"], out="air"
     )
@@ -255,13 +258,17 @@ def forecast_issues(hourly: DataFrame) -> DataFrame:
 
 def next_forecast_for(located: DataFrame, hourly: DataFrame, key: str = "request_id", time_col: str = "local_time", issue_col: str | None = None) -> DataFrame:
     """Add ``forecast``: from the latest issue at the row's cell not later than its current
-    issue, the first hour at or after ``time_col``, else that issue's last hour."""
-    issues = forecast_issues(hourly)
+    issue, the first hour at or after ``time_col``, else that issue's last hour.
+
+    The lookup carries only the issue's key; its hours are joined to the result. Issues are stored, so that payloads are parsed once.
+    """
+    issues = store(forecast_issues(hourly), run_dir(located.sparkSession, "forecast-issues"))
     with_issue = located.withColumn("__issue", F.col(issue_col) if issue_col else forecast_issue(time_col))
     chosen = asof_backward(
-        with_issue, issues, key, ["nx", "ny"], "__issue", "issue_time", ["base_date", "base_time", "hours"], grain="day", out="__iss"
-    )
-    hours = F.coalesce(F.col("__iss.hours"), F.array().cast(chosen.schema["__iss"].dataType["hours"].dataType))
+        with_issue, issues, key, ["nx", "ny"], "__issue", "issue_time", ["base_date", "base_time"], grain="day", out="__iss"
+    ).withColumn("__at", F.col("__iss.issue_time"))
+    chosen = chosen.join(issues.select("nx", "ny", F.col("issue_time").alias("__at"), F.col("hours").alias("__hours")), ["nx", "ny", "__at"], "left")
+    hours = F.coalesce(F.col("__hours"), F.array().cast(issues.schema["hours"].dataType))
     upcoming = F.filter(hours, lambda h: h["forecast_time"] >= F.col(time_col))
     pick = F.when(F.size(upcoming) > 0, upcoming[0]).otherwise(F.try_element_at(hours, F.lit(-1)))
     return chosen.withColumn(
@@ -277,7 +284,7 @@ def next_forecast_for(located: DataFrame, hourly: DataFrame, key: str = "request
                 pick["precipitation"].alias("precipitation"),
             ),
         ),
-    ).drop("__iss", "__issue")
+    ).drop("__iss", "__issue", "__at", "__hours")
 
 
 def next_forecast(spark: SparkSession, data_dir: str, fallback: str = FALLBACK_PLACE) -> DataFrame:

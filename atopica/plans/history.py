@@ -183,11 +183,12 @@ def compare_to_segment(spark: SparkSession, data_dir: str, as_of=None, days: int
     seg_daily = daily_segment_means(h).select(
         "segment", "day", F.explode(F.array(*long_cols)).alias("x")
     ).select("segment", "day", F.col("x.symptom").alias("symptom"), F.col("x.score").alias("segment_score"))
+    # Broadcast: one row per segment, symptom and day of the last days.
     seg_present = seg_daily.select("segment").distinct().withColumn("__has", F.lit(True))
     profiles = profile_frame(spark)
     return (
         user_daily.join(current, "user_id")
-        .join(seg_daily, ["segment", "day", "symptom"], "left")
+        .join(F.broadcast(seg_daily), ["segment", "day", "symptom"], "left")
         .join(F.broadcast(seg_present), "segment", "left")
         .join(F.broadcast(profiles), ["segment", "symptom"], "left")
         .select(

@@ -62,7 +62,7 @@ def request_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     classifier.segment_classifier(spark, data_dir, out)
     count = F.when(F.col("has_food_allergy") == 0, 0).otherwise(F.col("food_allergy_count")).cast("int")
     requests = validated(read_table(spark, data_dir, "score_requests")).where("valid").withColumn("food_allergy_count", count)
-    return score_with_saved_model(spark, requests, f"{out}/classifier", f"{out}/segment_model").select(
+    return score_with_saved_model(spark, requests, f"{out}/classifier", f"{out}/segments/model").select(
         "request_id", "food_allergy_count", "model_type", "cluster_id", "cluster_label", *[f"p{c}" for c in CLASSES], "confidence"
     )
 

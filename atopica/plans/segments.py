@@ -18,7 +18,7 @@ from atopica.functions.labels import RULE_SEGMENTS
 from atopica.functions.scores import DIARY_SCORES
 from atopica.operators import clustering as cl
 from atopica.operators import sampling
-from atopica.operators.features import CLINICAL_FEATURES, SEGMENTATION_FEATURES, clinical_features, rhinitis_patients
+from atopica.operators.features import CLIN8, CLINICAL_FEATURES, SEGMENTATION_FEATURES, clinical_features, rhinitis_patients
 from atopica.plans.cohort import build_feature_table
 from atopica.plans.common import output_dir, store
 from atopica.sources.tables import read_table
@@ -41,11 +41,11 @@ def load_model(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()["value"])
 
 
-def _feature_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return store(build_feature_table(read_table(spark, data_dir, "cohort")), f"{out}/features")
 
 
-def segment_features(features: DataFrame, out: str | None = None, k: int = SEGMENT_K, starts: int = STARTS, seed: int = SEED):
+def segment_features(features: DataFrame, k: int = SEGMENT_K, starts: int = STARTS, seed: int = SEED):
     """Cluster the feature table on the segmentation features; returns (labelled, bundle)."""
     spark = features.sparkSession
     feats = list(SEGMENTATION_FEATURES)
@@ -66,16 +66,25 @@ def segment_features(features: DataFrame, out: str | None = None, k: int = SEGME
     return labelled, bundle
 
 
-def cohort_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Three segments of rhinitis patients on nine scaled features, named by rules and stored."""
-    out = output_dir(spark, "cohort_segments", out_dir)
-    labelled, bundle = segment_features(_feature_table(spark, data_dir, out), out)
-    result = store(labelled.select("SUBJECT_ID", "cluster", "cluster_label"), f"{out}/labelled")
+def store_segments(features: DataFrame, out: str) -> tuple[DataFrame, dict[int, str]]:
+    """Cluster the feature table; store model, cluster sizes and labelled subjects below ``out``.
+
+    Returns the subjects with the classifier's features, cluster and cluster_label, and the label of each cluster.
+    """
+    spark = features.sparkSession
+    labelled, bundle = segment_features(features)
+    result = store(labelled.select("SUBJECT_ID", *CLIN8, "cluster", "cluster_label"), f"{out}/labelled")
     save_model(spark, f"{out}/model", **bundle)
     sizes = result.groupBy("cluster", "cluster_label").agg(F.count(F.lit(1)).alias("n"))
     total = result.agg(F.count(F.lit(1)).alias("__t"))
     store(sizes.crossJoin(F.broadcast(total)).withColumn("share", F.col("n") / F.col("__t")).drop("__t"), f"{out}/sizes")
-    return result
+    return result, {int(c): name for c, name in bundle["label_map"].items()}
+
+
+def cohort_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Three segments of rhinitis patients on nine scaled features, named by rules and stored."""
+    out = output_dir(spark, "cohort_segments", out_dir)
+    return store_segments(feature_table(spark, data_dir, out), out)[0].select("SUBJECT_ID", "cluster", "cluster_label")
 
 
 def diary_symptom_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENT_K) -> DataFrame:
@@ -171,7 +180,10 @@ def compare_k(spark: SparkSession, data_dir: str, out_dir: str | None = None, ks
 
 
 def _mix_scaled(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    feats = _feature_table(spark, data_dir, out)
+    return _scaled(feature_table(spark, data_dir, out))
+
+
+def _scaled(feats: DataFrame) -> DataFrame:
     scaler = cl.fit_scaler(feats, list(SEGMENTATION_FEATURES))
     return feats.withColumn("v", cl.scaled_array(list(SEGMENTATION_FEATURES), scaler))
 
@@ -187,7 +199,14 @@ def holdout_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Both silhouettes use squared distances, which takes one pass over all subjects of a part.
     """
     out = output_dir(spark, "holdout_drift", out_dir)
-    data = sampling.holdout_split(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", test_share, seed).persist()
+    return drift_report(feature_table(spark, data_dir, out), out, k, test_share, seed)
+
+
+def drift_report(features: DataFrame, out: str, k: int = SEGMENT_K, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """``holdout_drift`` of a feature table; the split is stored below ``out``."""
+    spark = features.sparkSession
+    split = sampling.holdout_split(_scaled(features), "SUBJECT_ID", test_share, seed)
+    data = store(split.select("SUBJECT_ID", "v", "part"), f"{out}/split")
     cents = cl.fit_kmeans_best(data.where(F.col("part") == "train"), "v", k, starts=STARTS, seed=seed)
     assigned = data.withColumn("cluster", cl.nearest_centroid(F.col("v"), cents).cast("int"))
     grid = spark.range(k).select(F.col("id").cast("int").alias("cluster"))

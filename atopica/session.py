@@ -5,7 +5,8 @@ from the session so that a cluster can point it at shared storage:
 
 1. ``atopica.storage.dir`` if set,
 2. else ``spark.checkpoint.dir``,
-3. else ``<spark.sql.warehouse.dir>/atopica``.
+3. else, in local mode only, ``<spark.sql.warehouse.dir>/atopica``. On a cluster that folder may not be shared, so one of the
+   other two must be set.
 
 Every run of a job writes to a fresh sub-folder named after the job and a run token, so a job
 never overwrites or removes anything it did not create in the same run.
@@ -44,6 +45,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/atopica"
     return root.rstrip("/")
 

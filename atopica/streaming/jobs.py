@@ -5,21 +5,25 @@ writes to sinks that survive restarts without losing or repeating input:
 
 - ``stream_air_conditions``: a stateful aggregation holds one row per station (the latest
   valid reading by a total order, so arrival order does not matter); every micro-batch
-  overwrites the current table, and unparsable payloads go to an exactly-once file sink.
+  publishes a version of the current table, and unparsable payloads go to an exactly-once file sink.
 - ``stream_segment_means``: per (segment, day) counts and means in update mode with a 7-day
-  watermark, so state older than the allowance is dropped. Each micro-batch's updated rows go
-  to their own epoch folder (rewritten as a whole if the batch is replayed); the current table
-  is the latest epoch's row per key.
+  watermark, so state older than the allowance is dropped. Each micro-batch merges its updated rows
+  into the previous version of the current table and publishes the result.
 - ``stream_request_scoring``: each micro-batch of requests runs the batch assessment (validation,
   profile scoring, as-of environment lookups) and is appended to the history that batch runs use too;
   a replayed batch adds only the requests that are missing there.
 
+Current tables are small: a row per station, or per segment and day. A version is one file in a folder of its own, named by
+the micro-batch, so readers see it whole or not at all, and a replayed batch writes the same version again.
+
 ``availableNow`` runs process everything present and stop; the same queries run continuously
 with a processing-time trigger.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +44,16 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
+def publish_version(table: DataFrame, path: str, epoch: int) -> None:
+    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest published version, or the newest one before the micro-batch ``before``."""
+    epochs = {int(n) for f in spark.read.parquet(path).inputFiles() for n in re.findall(r"/epoch=(\d+)/", f)}
+    return spark.read.parquet(f"{path}/epoch={max(e for e in epochs if before is None or e < before)}")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -59,7 +73,7 @@ def air_conditions_query(spark: SparkSession, data_dir: str, out: str, available
         current = env.with_air_grades(batch.select("station", "r.*")).select(
             "station", "reading_time", "pm10", "pm25", "o3", "pm10_grade", "pm25_grade", "o3_grade", "ozone_alert", "dust_alert"
         )
-        current.write.mode("overwrite").parquet(f"{out}/current")
+        publish_version(current, f"{out}/current", epoch)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     q1 = (
@@ -85,7 +99,10 @@ def stream_air_conditions(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = output_dir(spark, "stream_air_conditions", out_dir)
     for q in air_conditions_query(spark, data_dir, out):
         _run(q)
-    return spark.read.parquet(f"{out}/current")
+    return newest_version(spark, f"{out}/current")
+
+
+MEANS_KEYS = ("segment", "day", "window_start")
 
 
 def segment_means_query(spark: SparkSession, data_dir: str, out: str, available_now: bool = True, max_files_per_trigger: int | None = None, allowance: str = "7 days"):
@@ -100,7 +117,12 @@ def segment_means_query(spark: SparkSession, data_dir: str, out: str, available_
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("window_start", F.col("w.start")).drop("w").withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{out}/updates/epoch={epoch}")
+        rows = batch.withColumn("window_start", F.col("w.start")).drop("w").withColumn("new", F.lit(True))
+        if epoch:
+            rows = rows.unionByName(newest_version(batch.sparkSession, f"{out}/sums", epoch).withColumn("new", F.lit(False)))
+        values = [c for c in rows.columns if c not in (*MEANS_KEYS, "new")]
+        merged = rows.groupBy(*MEANS_KEYS).agg(F.max_by(F.struct(*values), "new").alias("r")).select(*MEANS_KEYS, "r.*")
+        publish_version(merged, f"{out}/sums", epoch)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
@@ -113,16 +135,13 @@ def segment_means_query(spark: SparkSession, data_dir: str, out: str, available_
 
 
 def current_segment_means(spark: SparkSession, out: str) -> DataFrame:
-    """The upsert log read as a table: the latest epoch's partial sums per (segment, day).
+    """The means per (segment, day) from the newest version of the sums.
 
     One (segment, day) may straddle two watermark windows when the session clock is not UTC,
     so partial sums are added up across windows before dividing.
     """
-    updates = spark.read.parquet(f"{out}/updates")
-    keys = ["segment", "day", "window_start"]
-    values = [c for c in updates.columns if c not in (*keys, "epoch")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("r")).select(*keys, "r.*")
-    sums = latest.groupBy("segment", "day").agg(*[F.sum(c).alias(c) for c in values])
+    newest = newest_version(spark, f"{out}/sums")
+    sums = newest.groupBy("segment", "day").agg(*[F.sum(c).alias(c) for c in newest.columns if c not in MEANS_KEYS])
     return sums.select(
         "segment",
         "day",
