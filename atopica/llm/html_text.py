@@ -8,13 +8,14 @@ from there the choice climbs towards the body as long as the parent is at least
 Blocks are joined by an empty line; white space inside a block, line breaks included, becomes one space.
 
 Odd input: null and empty html, and pages without text, give an empty text. Unclosed and stray tags are repaired as browsers
-do for paragraphs and list items. Other columns pass through; a column named ``text`` is replaced.
+do for paragraphs, list items and the head; a menu or advert left open ends with the element around it. Other columns pass through; a column named ``text`` is replaced.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -27,7 +28,10 @@ BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr caption figure"
     " figcaption address details summary hr fieldset".split()
 )
-CLOSED_BY_BLOCK = BLOCKS - {"html"}
+CLOSED_BY_BLOCK = BLOCKS - {"html"} | {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+# What may stand in a head, and skipped elements whose content can't end an element around them.
+HEAD_TAGS = set("title meta link base script style noscript template".split())
+SEALED = set("head script style noscript template select textarea iframe svg canvas object".split())
 # Tags that end an open element of the same group, and the elements they can't reach beyond.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html"}
@@ -55,8 +59,11 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.skipping: list[str] = []
+        self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.skipping[:1] == ["head"] and (tag == "body" or len(self.skipping) == 1 and tag not in HEAD_TAGS):
+            self.skipping = []
         if self.skipping:
             if tag not in VOID:
                 self.skipping.append(tag)
@@ -78,6 +85,7 @@ class TreeBuilder(HTMLParser):
         else:
             self.at.children.append(node := Node(tag, self.at))
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -87,6 +95,9 @@ class TreeBuilder(HTMLParser):
             if tag in self.skipping:
                 while self.skipping.pop() != tag:
                     pass
+            elif tag in BLOCKS and self.open[tag] and self.skipping[0] not in SEALED:
+                self.skipping = []
+                self._close({tag}, {"body", "html"})
         elif tag not in ("html", "body"):
             self._close({tag}, {"body", "html"})
 
@@ -96,13 +107,16 @@ class TreeBuilder(HTMLParser):
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
         """Leave the nearest open element of ``tags``, unless a scope lies between."""
+        if not any(self.open[t] for t in tags):
+            return
         node = self.at
         while node and node.tag not in tags:
             if node.tag in scopes:
                 return
             node = node.parent
-        if node and node.parent:
-            self.at = node.parent
+        while node and self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
 
 def measure(root: Node) -> list[Node]:

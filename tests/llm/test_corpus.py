@@ -194,10 +194,12 @@ def test_main_text_of_pages(spark):
     <div class="cookie-notice">no no</div><div id=content><h1>A &amp; B</h1><p>First <b>bold</b><br>line<p>Second &lt;p&gt;
     <ul><li>one<li>two <a href=y>link</a></ul><form>no</form><script>"</p>no"</script></div>
     <aside>no</aside><section class="comments"><p>no, a long comment by a reader</section><footer>no</footer></body></html>"""
-    given = [page, None, "", "plain", "<p>", "<div>" * 3000 + "deep"]
+    unclosed = "<head><title>no</title><body><div><p>One<nav>no</div><p>Two <span class=ad>no</p><div><b>Three</div></aside>"
+    given = [page, None, "", "plain", "<p>", "<div>" * 30_000 + "deep", unclosed, "<head><title>no</title><p>text"]
     pages = spark.createDataFrame([(i, h) for i, h in enumerate(given)], "page_id int, html string")
     got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
-    assert got == {0: "A & B\n\nFirst bold line\n\nSecond <p>\n\none\n\ntwo link", 1: "", 2: "", 3: "plain", 4: "", 5: "deep"}
+    assert got == {0: "A & B\n\nFirst bold line\n\nSecond <p>\n\none\n\ntwo link", 1: "", 2: "", 3: "plain", 4: "", 5: "deep",
+                   6: "One\n\nTwo\n\nThree", 7: "text"}
 
 
 def test_digests_are_of_the_formatted_text(spark):
