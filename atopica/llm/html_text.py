@@ -1,9 +1,11 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into a small tree. Elements that are never part of an article (menus, forms, scripts, adverts and the
-like, known by tag, class, id or role) are left out. For every other node the text density is its characters per tag,
-lowered by the share of characters inside links. The node whose children have the largest sum of densities holds the article;
-from there the choice climbs towards the body as long as the parent is at least as dense as the body itself.
+like, known by tag, class, id or role) are left out.
+
+For every other node the text density is its characters per tag, lowered by the share of characters inside links. The node whose
+texts and children have the largest sum of densities holds the article. On the way from there to the body, only what reads like
+more of the article joins it: paragraphs beside it, headings above it, and sections about as dense as the path from it to just below the body.
 
 Blocks are joined by an empty line; white space inside a block, line breaks included, becomes one space.
 
@@ -43,14 +45,29 @@ NOISE = re.compile(
     re.I,
 )
 SPACE = re.compile(r"\s+")
+ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that group other blocks; all others are part of the running text.
+GROUPS = set("html body main article section div ul ol dl table thead tbody tfoot tr td th details address fieldset".split())
+# What belongs to the article beside its largest section, as parts of that section's figures: density, sum of densities.
+LIKE_DENSITY, LIKE_TOTAL = 0.5, 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "own", "density", "total", "peak")
 
     def __init__(self, tag: str, parent: "Node | None"):
         self.tag, self.parent, self.children = tag, parent, []
 
+    @property
+    def plain(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
+
+    @property
+    def elements(self) -> "list[Node]":
+        return [c for c in self.children if isinstance(c, Node)]
+
 
 class TreeBuilder(HTMLParser):
     """Builds the tree; text is kept as plain strings among a node's children."""
@@ -80,7 +97,7 @@ class TreeBuilder(HTMLParser):
             self._close(SIBLINGS[tag], SCOPES)
         if tag in VOID:
             self.at.children.append(" " if tag != "hr" else Node(tag, self.at))
-        elif tag in SKIPPED or tag not in ("article", "main") and marks and NOISE.search(marks):
+        elif tag in SKIPPED or tag not in ARTICLES and marks and NOISE.search(marks):
             self.skipping = [tag]
         else:
             self.at.children.append(node := Node(tag, self.at))
@@ -119,27 +136,46 @@ class TreeBuilder(HTMLParser):
             self.at = self.at.parent
 
 
-def measure(root: Node) -> list[Node]:
-    """Set characters, tags, link shares, density and the children's sum of densities; returns all nodes."""
+def count(root: Node) -> list[Node]:
+    """Set characters, tags and link shares; returns all nodes, parents first."""
     nodes = [root]
     for node in nodes:
-        nodes += [c for c in node.children if isinstance(c, Node)]
+        nodes += node.elements
     for node in reversed(nodes):
-        inner = [c for c in node.children if isinstance(c, Node)]
+        inner = node.elements
         node.chars = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(c.chars for c in inner)
         node.tags = len(inner) + sum(c.tags for c in inner)
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         else:
             node.link_chars, node.link_tags = sum(c.link_chars for c in inner), sum(c.link_tags for c in inner)
-    body = nodes[1] if len(nodes) > 1 and nodes[1].tag == "body" else root
+    return nodes
+
+
+def measure(root: Node) -> list[Node]:
+    """Set densities.
+
+    Besides its own density, a node has the sum over its own text and its children, and the peak of all paragraphs in it.
+    """
+    nodes = count(root)
+    body = next((n for n in nodes if n.tag == "body"), root)
     share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
         node.density = density(node, share)
-        node.total = sum(c.density for c in node.children if isinstance(c, Node))
+        node.own = own_density(node, share)
+        node.total = node.own + sum(c.density for c in node.elements)
+        node.peak = max([node.own, *(c.peak for c in node.elements)])
     return nodes
 
 
+def own_density(node: Node, link_share: float) -> float:
+    """Density of the text that stands directly in a node, as if it were a paragraph in it."""
+    text = Node("p", node)
+    text.chars = 0 if node.tag == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+    text.tags = text.link_chars = text.link_tags = 0
+    return density(text, link_share)
+
+
 def density(node: Node, link_share: float) -> float:
     """Characters per tag, scaled by a logarithm that falls as links take up more of the node.
 
@@ -179,18 +215,82 @@ def blocks(node: Node) -> list[str]:
     return out
 
 
+def mostly_links(node: Node) -> bool:
+    return 2 * node.link_chars > node.chars
+
+
+def running_text(node: Node) -> float:
+    """Sum of densities of the text and paragraphs that stand directly in a node."""
+    return node.own + sum(c.density for c in node.elements if c.tag not in GROUPS | HEADINGS and not mostly_links(c))
+
+
+def is_title(node: Node) -> bool:
+    """A main heading, or an element with nothing else in it."""
+    while node.tag != "h1" and len(node.elements) == 1 and node.elements[0].chars == node.chars:
+        node = node.elements[0]
+    return node.tag == "h1"
+
+
+def find_article(nodes: list[Node]) -> Node:
+    """The node that holds the article or, if that has several sections, the largest of them."""
+    best = max(nodes, key=lambda n: n.total)
+    # A short article can have a smaller sum than the node around it and its neighbours: go down to the group with most of the text.
+    while not running_text(best):
+        largest = max((c for c in best.elements if c.tag in GROUPS), key=lambda c: c.plain, default=None)
+        if not largest or 2 * largest.plain <= best.plain:
+            break
+        # A group with neither blocks nor line breaks is one paragraph among others.
+        if not any(c.tag in BLOCKS for c in largest.elements) and largest.children.count(" ") < 2:
+            break
+        best = largest
+    # A box inside an article can have the largest sum: go up to where the paragraphs around it stand.
+    node = best
+    while node.tag not in ARTICLES and (node := node.parent):
+        if running_text(node) >= LIKE_TOTAL * best.total:
+            best = node
+    return best
+
+
+def keep_article(best: Node) -> Node:
+    """Drop what stands beside the article on every level up to the root, which is returned."""
+    in_article, node = False, best
+    while node:
+        in_article, node = in_article or node.tag in ARTICLES, node.parent
+    if not in_article and not mostly_links(best):
+        best.children = [c for c in best.children if isinstance(c, str) or c.tag not in GROUPS or not mostly_links(c)]
+    weights = [c.peak for c in best.elements] or [best.peak]
+    usual = sum(w * w for w in weights) / max(sum(weights), 1.0)
+    least, node = best.density, best
+    while parent := node.parent:
+        least = min(least, node.density)
+
+        def belongs(other: Node) -> bool:
+            if mostly_links(other) or node.tag in ARTICLES and other.tag != node.tag:
+                return False
+            if other.density >= LIKE_DENSITY * least and other.total >= LIKE_TOTAL * best.total:
+                return True
+            # A short section, or a lead without a heading: its paragraphs are like those of the article.
+            return other.peak >= usual * (LIKE_DENSITY if any(c.tag in HEADINGS for c in other.elements) else 1)
+
+        kept: list = []
+        for child in reversed(parent.children):
+            if child is node or isinstance(child, Node) and (
+                belongs(child) or is_title(child) or child.tag in HEADINGS and kept and isinstance(kept[-1], Node)
+            ):
+                kept.append(child)
+            elif isinstance(child, Node) and kept and kept[-1] != " ":
+                kept.append(" ")
+        parent.children, node = kept[::-1], parent
+    return node
+
+
 def main_text(html: str | None) -> str:
     if not html:
         return ""
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    nodes = measure(builder.root)
-    best = max(nodes, key=lambda n: n.total)
-    body = next((n for n in nodes if n.tag == "body"), builder.root)
-    while best.parent and best is not body and best.parent.density >= body.density:
-        best = best.parent
-    return "\n\n".join(blocks(best))
+    return "\n\n".join(blocks(keep_article(find_article(measure(builder.root)))))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

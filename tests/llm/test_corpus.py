@@ -202,6 +202,23 @@ def test_main_text_of_pages(spark):
                    6: "One\n\nTwo\n\nThree", 7: "text"}
 
 
+# Made-up paragraphs and page parts.
+STORY = "".join(f"<p>Part {i} of the story goes on for a good while in plain words, and then it comes to its end.</p>" for i in range(4))
+STORY_TEXT = re.sub("</p><p>", "\n\n", STORY)[3:-4]
+LINKS = "<div>" + "".join(f"<a href=/{i}>Link {i}</a> " for i in range(9)) + "</div>"
+SIDE = "<div><h3>About</h3><p>We write on boats.</p></div><div>Closed on Monday.</div>"
+
+
+@pytest.mark.parametrize("page", ["{}", "<div>{}</div>"])
+def test_unmarked_links_and_sidebars_are_not_main_text(page):
+    around = lambda article: html_text.main_text("<body>" + page.format(LINKS + article + SIDE) + "</body>")
+    assert around(f"<div><h1>Title</h1>{STORY}</div>") == around(f"<article><h1>Title</h1>{STORY}</article>") == f"Title\n\n{STORY_TEXT}"
+    # All sections of an article stay, short ones too, and the title above them.
+    short = "<p>A short part has but one paragraph, in words as plain as all the others.</p>"
+    sections = f"<h1>Title</h1><div>By A</div><div><h2>One</h2>{STORY}</div><div><h2>Two</h2>{short}</div>"
+    assert around(sections) == f"Title\n\nOne\n\n{STORY_TEXT}\n\nTwo\n\n{short[3:-4]}"
+
+
 def test_digests_are_of_the_formatted_text(spark):
     turns = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", None), (1, 2, "assistant", "a")], "conv_id int, turn int, role string, text string")
     row = chat.conversation_digests(turns).first()
