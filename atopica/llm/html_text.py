@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page is parsed into a small tree. Elements that are never part of an article (menus, forms, scripts, adverts and the
-like, known by tag, class, id or role) are left out.
+A page is parsed into a small tree. Elements whose tag is never part of an article (menus, forms, scripts and the like) are
+left out. Elements with a telling class, id or role (adverts, sidebars, comments) are left out too, unless they hold an article,
+a main element or most of the page's plain text, as wrappers named after a sidebar do.
 
 For every other node the text density is its characters per tag, lowered by the share of characters inside links. The node whose
 texts and children have the largest sum of densities holds the article. On the way from there to the body, only what reads like
@@ -54,10 +55,10 @@ LIKE_DENSITY, LIKE_TOTAL = 0.5, 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "own", "density", "total", "peak")
+    __slots__ = ("tag", "parent", "children", "marked", "chars", "tags", "link_chars", "link_tags", "in_articles", "own", "density", "total", "peak")
 
-    def __init__(self, tag: str, parent: "Node | None"):
-        self.tag, self.parent, self.children = tag, parent, []
+    def __init__(self, tag: str, parent: "Node | None", marked: bool = False):
+        self.tag, self.parent, self.children, self.marked = tag, parent, [], marked
 
     @property
     def plain(self) -> int:
@@ -97,10 +98,11 @@ class TreeBuilder(HTMLParser):
             self._close(SIBLINGS[tag], SCOPES)
         if tag in VOID:
             self.at.children.append(" " if tag != "hr" else Node(tag, self.at))
-        elif tag in SKIPPED or tag not in ARTICLES and marks and NOISE.search(marks):
+        elif tag in SKIPPED:
             self.skipping = [tag]
         else:
-            self.at.children.append(node := Node(tag, self.at))
+            marked = tag not in ARTICLES and bool(marks and NOISE.search(marks))
+            self.at.children.append(node := Node(tag, self.at, marked))
             self.at = node
             self.open[tag] += 1
 
@@ -137,7 +139,7 @@ class TreeBuilder(HTMLParser):
 
 
 def count(root: Node) -> list[Node]:
-    """Set characters, tags and link shares; returns all nodes, parents first."""
+    """Set characters, tags, link shares and the plain characters inside articles; returns all nodes, parents first."""
     nodes = [root]
     for node in nodes:
         nodes += node.elements
@@ -149,15 +151,42 @@ def count(root: Node) -> list[Node]:
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         else:
             node.link_chars, node.link_tags = sum(c.link_chars for c in inner), sum(c.link_tags for c in inner)
+        node.in_articles = node.plain if node.tag in ARTICLES else sum(c.in_articles for c in inner)
     return nodes
 
 
+def drop_marked(root: Node) -> bool:
+    """Drop the marked elements that don't hold the article; says whether there were any.
+
+    An element that could hold it (it has an article or main element, or most of the plain text) still goes when a good part of
+    the text in articles stands outside it: long comments below an article.
+    """
+
+    def may_hold_article(node: Node, in_article: bool) -> bool:
+        outside = root.in_articles - (node.plain if in_article else node.in_articles)
+        return (node.in_articles > 0 or 2 * node.plain > root.plain) and 10 * outside < node.plain
+
+    dropped, todo = False, [(root, False)]
+    while todo:
+        node, in_article = todo.pop()
+        in_article = in_article or node.tag in ARTICLES
+        out = {id(c) for c in node.elements if c.marked and not may_hold_article(c, in_article)}
+        if out:
+            # A space keeps the words on both sides apart.
+            node.children = [" " if id(c) in out else c for c in node.children]
+            dropped = True
+        todo += [(c, in_article) for c in node.elements]
+    return dropped
+
+
 def measure(root: Node) -> list[Node]:
-    """Set densities.
+    """Drop marked elements, then set densities.
 
     Besides its own density, a node has the sum over its own text and its children, and the peak of all paragraphs in it.
     """
     nodes = count(root)
+    if drop_marked(root):
+        nodes = count(root)
     body = next((n for n in nodes if n.tag == "body"), root)
     share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
@@ -265,7 +294,7 @@ def keep_article(best: Node) -> Node:
         least = min(least, node.density)
 
         def belongs(other: Node) -> bool:
-            if mostly_links(other) or node.tag in ARTICLES and other.tag != node.tag:
+            if other.marked or mostly_links(other) or node.tag in ARTICLES and other.tag != node.tag:
                 return False
             if other.density >= LIKE_DENSITY * least and other.total >= LIKE_TOTAL * best.total:
                 return True

@@ -219,6 +219,14 @@ def test_unmarked_links_and_sidebars_are_not_main_text(page):
     assert around(sections) == f"Title\n\nOne\n\n{STORY_TEXT}\n\nTwo\n\n{short[3:-4]}"
 
 
+@pytest.mark.parametrize("mark", ["content-sidebar-wrap", "has-sidebar", "search-results"])
+def test_wrappers_named_after_page_parts_keep_their_article(mark):
+    part = "<div class=sidebar><p>We write on boats.</p></div>"
+    for article in (f"<main>{STORY}</main>", f"<article>{STORY}</article>", f"<div>{STORY}</div>"):
+        comments = f"<div id=comments><article>{STORY * 3}</article></div>" if "<div>" not in article else ""
+        assert html_text.main_text(f"<body><div class={mark}>{part}{article}{comments}</div>{part}</body>") == STORY_TEXT
+
+
 def test_digests_are_of_the_formatted_text(spark):
     turns = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", None), (1, 2, "assistant", "a")], "conv_id int, turn int, role string, text string")
     row = chat.conversation_digests(turns).first()
