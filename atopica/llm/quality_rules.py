@@ -1,12 +1,13 @@
 """Rule-based document quality: counted text statistics and an n-gram log-likelihood ratio.
 
 A document fails the base rules when it is very short or repeats itself. Every other document is
-judged by comparing two multinomials over hashed word n-grams (runs of ``order`` words): one estimated from trusted
-documents, one from the whole corpus. The mean log ratio per n-gram says whether the text is
-closer to the trusted writing than the corpus is on average; a fixed threshold decides.
+judged by comparing multinomials over hashed word n-grams, for every length from one word to ``order`` words: one estimated
+from trusted documents, one from the whole corpus. The mean log ratio per n-gram, summed over the lengths, says whether the text
+is closer to the trusted writing than the corpus is on average; a fixed threshold decides. Single words tell junk from prose,
+longer runs tell whether the words stand in the order of the trusted writing.
 
 Everything runs as DataFrame expressions. The corpus counts cover every document and are
-aggregated map-side into ``buckets`` rows; the resulting weights are one row with an array of fixed
+aggregated map-side into ``buckets`` rows a length; the resulting weights are one row with an array of fixed
 size, which is broadcast.
 
 Odd input: a null or blank text has no words, fails the base rules and gets ratio 0. Repeated rows
@@ -25,7 +26,7 @@ from atopica.functions.numbers import bind
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 8
-ORDER = 1
+ORDER = 2
 BUCKETS = 1 << 15
 SMOOTHING = 1.0
 MIN_RATIO = -0.25
@@ -70,21 +71,29 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) > WINDOW, bind(windows, count)).otherwise(0)
 
 
-def _grams(hashes: Column, order: int) -> Column:
-    """Hashes of the runs of ``order`` words; a text with fewer words has none."""
-    if order == 1:
-        return hashes
-    return F.transform(
-        F.when(F.size(hashes) >= order, F.sequence(F.lit(0), F.size(hashes) - order)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(order)]),
-    )
+def _longer(gram: Column, word: Column) -> Column:
+    """Hash of an n-gram followed by one more word, from the hashes of both."""
+    return F.xxhash64(gram, word)
+
+
+def _mean_weights(hashes: Column, order: int, buckets: int) -> Column:
+    """Mean weight of a text's n-grams, summed over their lengths; lengths beyond the text add 0."""
+    ratio, grams = F.lit(0.0), hashes
+    for k in range(order):
+        size = F.size(hashes) - k
+        if k:
+            size = F.greatest(size, F.lit(0))
+            grams = F.zip_with(F.slice(grams, 1, size), F.slice(hashes, k + 1, size), _longer)
+        weight = lambda g, k=k: F.get("_weights", F.pmod(g, F.lit(buckets)).cast("int") + k * buckets)
+        ratio += F.aggregate(grams, F.lit(0.0), lambda s, g: s + weight(g)) / F.greatest(size, F.lit(1))
+    return ratio
 
 
 def ngram_weights(
     docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     order: int = ORDER, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT,
 ) -> DataFrame:
-    """One row with ``_weights``: per bucket, log P(bucket | trusted) - log P(bucket | corpus).
+    """One row with ``_weights``: per length and bucket, log P(bucket | trusted) - log P(bucket | corpus).
 
     ``trusted`` lists ids of trusted documents. At most ``trusted_limit`` of them, the first in hash
     order, form the trusted sample, so that the list stays small enough to broadcast. The corpus
@@ -98,27 +107,33 @@ def ngram_weights(
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         F.broadcast(sample), F.col("_id") == F.col("_trusted"), "left"
     )
-    words = words_of(F.col("_text"))
-    grams = marked.select(
-        F.when(F.col("_trusted").isNotNull(), 1).otherwise(0).alias("t"),
-        F.explode(words if order == 1 else bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _grams(h, order))).alias("gram"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("gram") if order == 1 else F.col("gram"), F.lit(buckets)))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("n_trusted"))
-    every = spark.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").na.fill(0)
+    # Every word with the words after it, null at the end of the text.
+    runs = marked.select(F.when(F.col("_trusted").isNotNull(), 1).otherwise(0).alias("t"), words_of(F.col("_text")).alias("w0"))
+    runs = runs.withColumns({f"w{k}": F.slice("w0", k + 1, F.size("w0")) for k in range(1, order)})
+    runs = runs.select("t", F.explode(F.arrays_zip(*[f"w{k}" for k in range(order)])).alias("run"))
+    grams = [F.xxhash64("run.w0")]
+    for k in range(1, order):
+        grams.append(_longer(grams[-1], F.xxhash64(f"run.w{k}")))
+    places = [F.when(F.col(f"run.w{k}").isNotNull(), F.pmod(g, F.lit(buckets)) + k * buckets) for k, g in enumerate(grams)]
+    counts = (
+        runs.select("t", F.explode(F.array(*places)).alias("bucket")).where("bucket is not null")
+        .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("n_trusted"))
+    )
+    every = spark.range(order * buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left").na.fill(0)
+    of_length = lambda name: F.array(*[F.sum(F.when(F.floor(F.col("bucket") / buckets) == k, F.col(name)).otherwise(0)) for k in range(order)])
     table = every.agg(
-        F.sum("n").alias("all"), F.sum("n_trusted").alias("all_trusted"),
+        of_length("n").alias("all"), of_length("n_trusted").alias("all_trusted"),
         F.sort_array(F.collect_list(F.struct("bucket", "n", "n_trusted"))).alias("rows"),
     )
     space = SMOOTHING * buckets
-    return table.select(
-        F.transform(
-            "rows",
-            lambda r: F.when(F.col("all_trusted") == 0, 0.0).otherwise(
-                F.log((r["n_trusted"] + SMOOTHING) / (F.col("all_trusted") + space))
-                - F.log((r["n"] + SMOOTHING) / (F.col("all") + space))
-            ),
-        ).cast("array<float>").alias("_weights")
-    )
+
+    def weight(row: Column) -> Column:
+        total = lambda name: F.get(name, F.floor(row["bucket"] / buckets).cast("int"))
+        return F.when(total("all_trusted") == 0, 0.0).otherwise(
+            F.log((row["n_trusted"] + SMOOTHING) / (total("all_trusted") + space)) - F.log((row["n"] + SMOOTHING) / (total("all") + space))
+        )
+
+    return table.select(F.transform("rows", weight).cast("array<float>").alias("_weights"))
 
 
 def judge_quality(
@@ -127,7 +142,7 @@ def judge_quality(
 ) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ratio, base_failed, kept.
 
-    ``ratio`` is the mean n-gram weight of the text. A document is kept when it passes the base rules
+    ``ratio`` is the mean n-gram weight of the text, summed over the lengths. A document is kept when it passes the base rules
     and its ratio is at least ``min_ratio``.
     """
     weights = ngram_weights(docs, trusted, id_col, text_col, order, buckets, trusted_limit)
@@ -141,13 +156,10 @@ def judge_quality(
         )
 
     def measure_hashes(hashes: Column) -> Column:
-        grams = _grams(hashes, order)
-        n = F.greatest(F.size(hashes) - (order - 1), F.lit(1))
-        total = F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.get("_weights", F.pmod(g, F.lit(buckets)).cast("int")))
         return F.struct(
             F.size(hashes).cast("long").alias("n_words"),
             _repeated_words(hashes).cast("long").alias("n_repeat_words"),
-            (total / n).alias("ratio"),
+            _mean_weights(hashes, order, buckets).alias("ratio"),
         )
 
     added = {

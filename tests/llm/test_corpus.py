@@ -80,6 +80,18 @@ def test_quality_ratio_tells_styles_apart(spark, order):
     assert all(r.kept == bool(r.doc_id % 2) for r in judged.collect())
 
 
+def test_quality_ratio_heeds_word_order(spark):
+    # Made-up prose in which each word has five possible successors, and the same words in random order.
+    def text(i):
+        rng = np.random.default_rng(i // 2)
+        at = np.cumsum(rng.integers(1, 6, 60)) % 20
+        return " ".join(f"w{k}" for k in (rng.permutation(at) if i % 2 else at))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string")
+    judged = quality_rules.judge_quality(docs, docs.where("doc_id % 2 = 0 and doc_id < 100").select("doc_id"), buckets=1024).collect()
+    assert not any(r.base_failed for r in judged) and all(r.kept == (r.doc_id % 2 == 0) for r in judged)
+
+
 def test_byte_network_learns_and_scores_any_text(spark):
     clean = lambda i: " ".join(np.random.default_rng(i).choice(["river", "stone", "and", "light", "over"], 80))
     noisy = lambda i: clean(i) + " " + clean(i).upper().replace(" ", "!! ")
