@@ -52,6 +52,22 @@ northern.test thistle.test easter.test reader.test ocean.test meadow.test
 PREFIXES = ["", "www.", "blog.", "m."]
 PATHS = ["/en/12", "/de/345/", "/fr/67.html", "/es/890", "/"]
 
+# Paths labelled 1 and 0 on ordinary hosts, so that a path alone can tell.
+BLOCKED_PATHS = """
+/casino/free-bets /online-casino/bonus /casino/slots /slots/jackpot /poker/win-money /play/poker-online /betting/odds /sports-betting/tips
+/free-spins /bets/online /buy/cheap-pills /pills/order /pharmacy/cheap-meds /viagra /diet-pills/buy /adult/videos /xxx/video /adult-chat
+/sex/dating /porn/free /ads/click /ads/banner /track/ads-click /spam/links /link-farm/seo /free-money/now /payday-loans/cheap /replica-watches
+/win-prize/claim /free-gift/claim /live-casino /casino-games/roulette /casino/welcome-bonus
+""".split()
+ALLOWED_PATHS = """
+/news/local /articles/history /science/biology /library/books /recipes/soup /travel/norway /about /contact /docs/manual /blog/garden-notes
+/weather/today /music/reviews /courses/language /research/papers /museum/opening-hours /health/advice /sports/results /events/calendar
+/free-software/download /online-courses/maths /play/theatre-review /video/lectures /order/status /links/further-reading /chat/support
+/buy/tickets /cheap-meals/recipes /address/change /winter/walks /tips/cycling
+""".split()
+# Every listed path stands on some ordinary hosts; paths labelled 0 on more of them, as most urls are ordinary.
+BLOCKED_PATH_HOSTS, ALLOWED_PATH_HOSTS = ALLOWED_HOSTS[::8], ALLOWED_HOSTS[::2]
+
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
 
@@ -91,16 +107,22 @@ def with_grams(urls: DataFrame, host: str, path: str) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table: every listed host under each prefix, with one of the usual paths."""
-    hosts = lambda names, label: spark.range(1).select(
+    """The labelled table: every listed host under each prefix with one of the usual paths, and every listed path on ordinary hosts."""
+    names = lambda names, label: spark.range(1).select(
         F.explode(F.split(F.lit(" ".join(names)), " ")).alias("name"), F.lit(float(label)).alias("label")
     )
     prefix = F.explode(F.array(*map(F.lit, PREFIXES)))
     paths = F.array(*map(F.lit, PATHS))
-    return (
-        hosts(BLOCKED_HOSTS, 1).unionByName(hosts(ALLOWED_HOSTS, 0)).select("label", "name", prefix.alias("prefix"))
+    by_host = (
+        names(BLOCKED_HOSTS, 1).unionByName(names(ALLOWED_HOSTS, 0)).select("label", "name", prefix.alias("prefix"))
         .select("label", F.concat(F.lit("https://"), "prefix", "name", F.get(paths, F.pmod(F.hash("name", "prefix"), F.lit(len(PATHS))))).alias("url"))
     )
+    on_hosts = lambda paths, hosts, label: names(paths, label).select(
+        "label", F.explode(F.transform(F.array(*map(F.lit, hosts)), lambda host: F.concat(F.lit("https://"), host, "name"))).alias("url")
+    )
+    by_path = on_hosts(BLOCKED_PATHS, BLOCKED_PATH_HOSTS, 1).unionByName(on_hosts(ALLOWED_PATHS, ALLOWED_PATH_HOSTS, 0))
+    # A fixed, small table: one partition spares every step of the fit dozens of near-empty tasks.
+    return by_host.unionByName(by_path).coalesce(1)
 
 
 def fit_url_model(labelled: DataFrame) -> PipelineModel:

@@ -162,6 +162,17 @@ def test_url_rules_and_model(spark):
     assert [got[i][:3] for i in (5, 6, 7)] == [("", "", None)] * 3 and got[8][1:3] == ("", None) and len(got) == len(given)
 
 
+def test_url_model_judges_unseen_hosts_and_paths(spark):
+    # Made-up urls; no host is in the labelled table, nor any path but the usual ones that say nothing.
+    bad = ["http://riverside.org/games/casino-bonus", "http://oakschool.org/shop/pills-cheap", "http://townhall.org/1/free-bets.html",
+           "http://hillside.org/adult/xxx-1", "http://megacasino.org/en/4", "http://pillshop-cheap.org/"]
+    good = ["http://riverside.org/games/chess", "http://oakschool.org/shop/books", "http://townhall.org/1/minutes.html",
+            "http://hillside.org/news/1", "http://mapleschool.org/en/4", "http://chessclub.org/de/8"]
+    pages = spark.createDataFrame([(u, "block") for u in bad] + [(u, "allow") for u in good], "url string, want string")
+    got = urls.filter_urls(pages, urls.labelled_urls(spark)).collect()
+    assert not [(r.url, r.score) for r in got if r.verdict != r.want]
+
+
 def test_bpe_matches_the_tokenizer(docs, none):
     vocabulary = bpe.read_vocabulary()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
