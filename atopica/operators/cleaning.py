@@ -107,11 +107,11 @@ def ordered_fill(
             f"{c}__cout", F.first(first_valid, ignorenulls=True).over(after)
         )
         carry_cols += [f"{c}__cin", f"{c}__cout"]
-    carries = F.broadcast(edges.select(*carry_cols))
-
-    joined = rows.join(carries, on=[_B, *part], how="left").withColumn(
-        "__g", F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_P)
-    )
+    # Rows without a group key form a group as well, so keys match null-safely.
+    keys = {c: f"__key_{i}" for i, c in enumerate([_B, *part])}
+    carries = F.broadcast(edges.select(*carry_cols).withColumnsRenamed(keys))
+    same_group = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+    joined = rows.join(carries, on=same_group, how="left").withColumn("__g", F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_P))
     # Previous and next non-null (position, value) inside the bucket, as flat columns. Both
     # use running frames (the next value runs over the reversed order): a frame that reaches
     # forward to the end of the partition is re-aggregated for every row, which is quadratic.

@@ -28,6 +28,15 @@ def test_fill_matches_pandas(wide):
     assert np.allclose(got["x"], want)
 
 
+@pytest.mark.parametrize("method", ["linear", "ffill_bfill"])
+def test_fill_keeps_rows_without_group_key_together(wide, method):
+    keyed = wide.withColumn("grp", F.when(F.col("grp") > 0, F.col("grp")))
+    got = cleaning.ordered_fill(keyed, ["x"], ["id"], ["grp"], method, buckets=8).select("id", "x").toPandas().sort_values("id")
+    fill = {"linear": lambda x: x.interpolate(limit_direction="both"), "ffill_bfill": lambda x: x.ffill().bfill()}[method]
+    want = keyed.select("id", "grp", "x").toPandas().sort_values("id").groupby("grp", dropna=False)["x"].transform(fill)
+    assert np.allclose(got["x"], want)
+
+
 def test_sample_and_splits_are_exact(spark, wide):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     try:
