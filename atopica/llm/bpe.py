@@ -19,8 +19,9 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-WORD_LIMIT = 200_000
+WORD_LIMIT = 150_000
 GROUP_CHARS = 2_000_000
 OTHER_CONTROLS = regex.compile(r"[\x1c-\x1f]")
 CHUNK = regex.compile(r"\P{White_Space}+")
@@ -52,6 +54,23 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class Recent:
+    """A table of what was used lately. When ``now`` is full, entries are dropped that were not used since it was last full."""
+
+    def __init__(self):
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def missing(self, keys: set[str]) -> set[str]:
+        """Those of ``keys`` that must be worked out; the others are in ``now`` afterwards."""
+        if len(self.now) > WORD_LIMIT:
+            self.now, self.before = {}, self.now
+        unseen = keys - self.now.keys()
+        kept = unseen & self.before.keys()
+        self.now.update((k, self.before[k]) for k in kept)
+        return unseen - kept
+
+
 class WordBpe:
     def __init__(self, vocabulary: bytes):
         file = json.loads(vocabulary)
@@ -76,8 +95,7 @@ class WordBpe:
         keys = left << 32 | right
         self.rank_order = np.argsort(keys)
         self.keys = keys[self.rank_order]
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words, self.chunks = Recent(), Recent()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair, or -1."""
@@ -165,16 +183,12 @@ class WordBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         parts = [[] if not t else CHUNK.findall(t) if OTHER_CONTROLS.search(t) else t.split() for t in texts]
-        if len(self.words) > WORD_LIMIT or len(self.chunks) > WORD_LIMIT:
-            self.words.clear()
-            self.chunks.clear()
-        pieces = {c: self._pieces(c) for c in {c for p in parts for c in p if c not in self.chunks}}
-        known = self.words
-        known.update(self.special)
-        if new := list({w for p in pieces.values() for w in p if w not in known}):
-            known.update(zip(new, self.merge_words(new)))
-        self.chunks.update((c, b"".join([known[w] for w in p])) for c, p in pieces.items())
-        chunks = self.chunks
+        pieces = {c: self._pieces(c) for c in self.chunks.missing({c for p in parts for c in p})}
+        if new := list(self.words.missing({w for p in pieces.values() for w in p} - self.special.keys())):
+            self.words.now.update(zip(new, self.merge_words(new)))
+        known = self.words.now | self.special if any("<|" in c for c in pieces) else self.words.now
+        chunks = self.chunks.now
+        chunks.update((c, b"".join([known[w] for w in p])) for c, p in pieces.items())
         return [b"".join([chunks[c] for c in p]) for p in parts]
 
     def decode(self, ids: bytes) -> str:
@@ -200,21 +214,30 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     yield group
 
 
-def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the text replaced by its token ids: little-endian unsigned 32-bit integers in ``ids_col``."""
+def with_tokens(
+    docs: DataFrame, vocabulary: bytes, columns: dict[str, tuple[T.DataType, Callable[[WordBpe, bytes], object]]], text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with the text replaced by ``columns``: name, type, and function of the tokenizer and a text's ids."""
+    kept = docs.drop(text_col, *columns)
+    schema = T.StructType([*kept.schema.fields, *[T.StructField(name, kind) for name, (kind, _) in columns.items()]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary)
         for batch in batches:
             at = 0
-            for group in _groups(t.as_py() for t in batch["_text"]):
+            for group in _groups(t.as_py() for t in batch.column(batch.num_columns - 1)):
                 others = batch.slice(at, len(group)).columns[:-1]
                 at += len(group)
-                yield pa.RecordBatch.from_arrays([*others, pa.array(bpe.encode(group), pa.binary())], [*batch.schema.names[:-1], ids_col])
+                ids = bpe.encode(group)
+                made = [pa.array([value(bpe, i) for i in ids], to_arrow_type(kind)) for kind, value in columns.values()]
+                yield pa.RecordBatch.from_arrays([*others, *made], schema.names)
 
-    kept = docs.drop(text_col, ids_col)
-    schema = T.StructType([*kept.schema.fields, T.StructField(ids_col, T.BinaryType())])
-    return docs.select(*kept.columns, F.col(text_col).alias("_text")).mapInArrow(encode, schema)
+    return docs.select(*kept.columns, F.col(text_col)).mapInArrow(encode, schema)
+
+
+def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """``docs`` with the text replaced by its token ids: little-endian unsigned 32-bit integers in ``ids_col``."""
+    return with_tokens(docs, vocabulary, {ids_col: (T.BinaryType(), lambda _, ids: ids)}, text_col)
 
 
 def decode_ids(vocabulary: bytes, ids: Column) -> Column:
@@ -227,11 +250,15 @@ def decode_ids(vocabulary: bytes, ids: Column) -> Column:
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = read_vocabulary(vocabulary_path)
+    """Number of tokens of every document, with digests of its ids and of the text decoded from them.
+
+    Texts are encoded, decoded and digested in one go, so neither ids nor decoded texts leave the task.
+    """
+    digest = lambda data: sha256(data).hexdigest()
+    columns = {
+        "n_tokens": (T.LongType(), lambda _, ids: len(ids) // IDS.itemsize),
+        "ids_sha256": (T.StringType(), lambda _, ids: digest(ids)),
+        "decoded_sha256": (T.StringType(), lambda bpe, ids: digest(bpe.decode(ids).encode())),
+    }
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_documents(docs, vocabulary)
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / IDS.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_ids(vocabulary, F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return with_tokens(docs, read_vocabulary(vocabulary_path), columns)
