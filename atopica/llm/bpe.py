@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 WORD_LIMIT = 150_000
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 4_000_000
 OTHER_CONTROLS = regex.compile(r"[\x1c-\x1f]")
 CHUNK = regex.compile(r"\P{White_Space}+")
 IDS = np.dtype("<u4")
@@ -136,12 +136,13 @@ class WordBpe:
         note(np.arange(1, len(symbols) - 1))
         while active:
             rank = heapq.heappop(active)
-            places = np.unique(np.concatenate(index.pop(rank)))
+            # A pair that is gone never comes back to its place, so no place is listed twice.
+            places = np.concatenate(index.pop(rank))
             a, b = self.left[rank], self.right[rank]
             places = places[(symbols[places] == a) & ~last[places]]
             places = places[symbols[after[places]] == b]
             if a == b and len(places) > 1:
-                places = self._apart(places, after)
+                places = self._apart(np.sort(places), after)
             if not len(places):
                 continue
             gone = after[places]
@@ -149,7 +150,8 @@ class WordBpe:
             last[places] = last[gone]
             after[places] = after[gone]
             before[after[places]] = places
-            note(np.unique(np.concatenate([places, before[places]])))
+            earlier = before[places]
+            note(np.concatenate([places, earlier[symbols[earlier] != self.made[rank]]]))
 
         alive = symbols >= 0
         alive[0] = alive[-1] = False
