@@ -1,8 +1,9 @@
 """Clustering operators: scaled features, K-Means fits, nearest-centroid assignment, exact
 Euclidean silhouette, rule and centroid naming, and matched Jaccard agreement.
 
-K-Means runs (starts, values of k, seeds, bootstrap rounds) advance together: each step is one pass over the points in which
-every task adds up its points by run and nearest centroid, and only these sums are shuffled and reach the driver.
+K-Means runs (starts, values of k, seeds) advance together: each step is one pass over the points in which every task adds up
+its points by run and nearest centroid, and only these sums are shuffled and reach the driver. Fits to a sample of bounded size run
+side by side instead, one task each.
 
 The silhouette is quadratic in the number of points, so it is only computed on bounded samples:
 points are split into blocks, each block task receives the whole sample next to its own points
@@ -12,14 +13,14 @@ and sums distances per cluster with NumPy; point pairs are never materialised as
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +66,17 @@ def nearest_centroid(vec: Column, centroids: np.ndarray) -> Column:
 # ---------------------------------------------------------------------------------------------
 # K-Means: many runs advance together
 
-# Rows from which starting centroids are drawn. Every later step uses all rows.
-SEED_ROWS = 5000
+# Passes that look for starting centroids, and rows drawn in each, per cluster wanted.
+SEARCHES = 3
+DRAWN = 2
 
 
-def spread_centroids(x: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """``k`` rows of ``x`` that lie far apart: each is drawn with the squared distance to the nearest earlier one as weight."""
+def spread_centroids(x: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` rows of ``x`` that lie far apart: each is drawn with its weight times the squared distance to the nearest earlier one."""
     rng = np.random.default_rng(seed)
-    chosen = [x[rng.integers(len(x))]]
+    chosen = [x[rng.choice(len(x), p=weights / weights.sum())]]
     while len(chosen) < k:
-        gap = np.min([((x - c) ** 2).sum(1) for c in chosen], axis=0)
+        gap = weights * np.min([((x - c) ** 2).sum(1) for c in chosen], axis=0)
         chosen.append(x[rng.choice(len(x), p=gap / gap.sum()) if gap.any() else rng.integers(len(x))])
     return np.array(chosen)
 
@@ -83,9 +85,16 @@ def _vectors(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def cluster_sums(points: DataFrame, centroids: np.ndarray, weight_at: Sequence[int] | None = None) -> np.ndarray:
-    """[run, cluster, d + 2]: per run of ``centroids`` [run, cluster, d], the sum of each cluster's points, their number and
-    their summed squared distance. ``points`` holds ``v`` and, with ``weight_at``, ``w``: run r weighs points by w[weight_at[r]].
+def sums_by_nearest(x: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """[cluster, d + 2]: the sum of each cluster's points, their weight and their summed squared distance."""
+    gaps = np.stack([((x - c) ** 2).sum(1) for c in centroids], axis=1)
+    near = gaps.argmin(1)
+    member = (near[:, None] == np.arange(len(centroids))) * weights[:, None]
+    return np.column_stack([member.T @ x, member.sum(0), member.T @ gaps[np.arange(len(x)), near]])
+
+
+def cluster_sums(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """``sums_by_nearest`` of all ``points`` (v, n) for each run of ``centroids`` [run, cluster, d].
 
     Tasks send one table of sums each, whatever the number of rows.
     """
@@ -94,38 +103,59 @@ def cluster_sums(points: DataFrame, centroids: np.ndarray, weight_at: Sequence[i
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((runs, k, d + 2))
         for batch in batches:
-            x = _vectors(batch.column(0), d)
-            w = _vectors(batch.column(1), len(batch.column(1)[0])) if weight_at is not None and len(x) else None
-            for r in range(runs):
-                gaps = np.stack([((x - c) ** 2).sum(1) for c in centroids[r]], axis=1)
-                near = gaps.argmin(1)
-                member = (near[:, None] == np.arange(k)) * (1.0 if w is None else w[:, weight_at[r], None])
-                total[r, :, :d] += member.T @ x
-                total[r, :, d] += member.sum(0)
-                total[r, :, d + 1] += member.T @ gaps[np.arange(len(x)), near]
+            x, n = _vectors(batch["v"], d), batch["n"].to_numpy()
+            total += np.stack([sums_by_nearest(x, n, c) for c in centroids])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
 
-    sums = points.mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    sums = points.select("v", "n").mapInArrow(add_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
     out = np.zeros(runs * k * (d + 2))
     for row in sums.collect():
         out[row["place"]] = row["total"]
     return out.reshape(runs, k, d + 2)
 
 
-def settle(
-    points: DataFrame, centroids: np.ndarray, tol: float, weight_at: Sequence[int] | None = None, max_steps: int = 1000
-) -> tuple[np.ndarray, np.ndarray]:
+def draw_far_points(points: DataFrame, chosen: np.ndarray, seeds: Sequence[int], count: int, search: int) -> np.ndarray:
+    """[run, count, d]: per run, rows drawn from all ``points`` with chances that grow with the squared distance to ``chosen``.
+
+    Every row runs a race whose time depends on its values, the run's seed and its distance; the first ``count`` win. So the draw is the same
+    however rows are stored, and one pass serves all runs. With no row chosen yet, all rows have equal chances.
+    """
+    runs, _, d = chosen.shape
+    factors = np.array([np.random.default_rng([seed, search]).integers(1 << 62) * 2 + 1 for seed in seeds], np.uint64)
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, n = _vectors(batch["v"], d), batch["n"].to_numpy()
+            ticket = batch["ticket"].to_numpy().view(np.uint64)
+            for r in range(runs):
+                gap = np.min([((x - c) ** 2).sum(1) for c in chosen[r]], axis=0) if chosen.shape[1] else np.ones(len(x))
+                luck = ((ticket * factors[r] >> np.uint64(12)).astype(float) + 0.5) / 2**52
+                with np.errstate(divide="ignore"):
+                    time = -np.log(luck) / (n * gap)
+                first = np.argsort(time, kind="stable")[:count]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), r)), pa.array(time[first]), batch["v"].take(pa.array(first))], ["run", "time", "v"])
+
+    drawn = points.select("v", "n", F.xxhash64("v", F.lit(search)).alias("ticket")).mapInArrow(race, "run long, time double, v array<double>")
+    place = F.row_number().over(Window.partitionBy("run").orderBy("time", "v"))
+    # Where fewer rows than wanted exist, the missing places stay infinitely far away.
+    out = np.full((runs, count, d), np.inf)
+    for row in drawn.withColumn("place", place).where(F.col("place") <= count).collect():
+        out[row["run"], row["place"] - 1] = row["v"]
+    return out
+
+
+def settle(sums: Callable[[np.ndarray], np.ndarray], centroids: np.ndarray, tol: float, max_steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Move all runs' centroids to the means of their clusters until none moves by more than ``tol``: (centroids, costs).
 
-    Each step is one pass over the points for all runs that still move. A cluster that empties keeps its centroid.
+    ``sums`` adds up the points for the runs that still move. A cluster that empties keeps its centroid.
     """
     cents, costs = centroids.copy(), np.zeros(len(centroids))
     moving = np.arange(len(cents))
     for _ in range(max_steps):
-        sums = cluster_sums(points, cents[moving], None if weight_at is None else [weight_at[r] for r in moving])
-        size = sums[:, :, -2:-1]
-        means = np.where(size > 0, sums[:, :, :-2] / np.where(size > 0, size, 1), cents[moving])
-        costs[moving] = sums[:, :, -1].sum(1)
+        found = sums(cents[moving])
+        size = found[:, :, -2:-1]
+        means = np.where(size > 0, found[:, :, :-2] / np.where(size > 0, size, 1), cents[moving])
+        costs[moving] = found[:, :, -1].sum(1)
         still = np.isclose(means, cents[moving], rtol=0, atol=tol).all(axis=(1, 2))
         cents[moving] = means
         moving = moving[~still]
@@ -134,35 +164,66 @@ def settle(
     raise RuntimeError(f"centroids still move after {max_steps} steps")
 
 
-def fit_kmeans(
-    df: DataFrame, vec_col: str, plans: Sequence[tuple[int, int]], starts: int = 10, weights_col: str | None = None
-) -> tuple[list[np.ndarray], list[float]]:
+def fit_kmeans(df: DataFrame, vec_col: str, plans: Sequence[tuple[int, int]], starts: int = 10) -> tuple[list[np.ndarray], list[float]]:
     """Centroids and cost of the best of ``starts`` fits for each (k, seed) of ``plans``.
 
-    With ``weights_col``, an array per row, plan i weighs each row by item i. The best fit of each plan is refined until its
-    centroids stand still, so every row ends nearest to its own cluster's mean.
+    Starting centroids come from all rows: a few passes draw rows far from those drawn before, each drawn row is weighed by the rows nearest to
+    it, and ``k`` of them that lie far apart start a fit. The best fit of each plan is refined until its centroids stand still, so every row ends
+    nearest to its own cluster's mean. Equal rows are one point with a weight, and nothing depends on how rows are divided over files.
     """
-    columns = [F.col(vec_col).alias("v"), *([F.col(weights_col).cast("array<double>").alias("w")] if weights_col else [])]
-    points = df.select(*columns).persist()
+    points = df.groupBy(F.col(vec_col).alias("v")).agg(F.count("*").cast("double").alias("n")).persist()
     try:
-        drawn = points.orderBy(F.xxhash64("v", F.monotonically_increasing_id())).select("v").limit(SEED_ROWS).collect()
-        if not drawn:
+        first = points.first()
+        if first is None:
             raise ValueError("no rows to cluster")
-        sample = np.array([r["v"] for r in drawn], float)
+        seeds = [abs(seed) * starts + j for _, seed in plans for j in range(starts)]
+        most = max(k for k, _ in plans)
+        drawn = draw_far_points(points, np.zeros((len(seeds), 0, len(first["v"]))), seeds, 1, 0)
+        for search in range(1, SEARCHES + 1):
+            drawn = np.concatenate([drawn, draw_far_points(points, drawn, seeds, DRAWN * most, search)], axis=1)
+        weights = cluster_sums(points, drawn)[:, :, -2]
         # Plans with fewer clusters are filled up with centroids that no row is nearest to.
-        cents = np.full((len(plans) * starts, max(k for k, _ in plans), sample.shape[1]), np.inf)
-        for i, (k, seed) in enumerate(plans):
-            for j in range(starts):
-                cents[i * starts + j, :k] = spread_centroids(sample, k, seed * 1000 + j)
-        plan_of = np.repeat(np.arange(len(plans)), starts)
-        cents, costs = settle(points, cents, 1e-3, plan_of if weights_col else None)
-        best = [int(i * starts + costs[i * starts : (i + 1) * starts].argmin()) for i in range(len(plans))]
-        cents, costs = settle(points, cents[best], 1e-12, range(len(plans)) if weights_col else None)
+        cents = np.full((len(seeds), most, drawn.shape[2]), np.inf)
+        for r, seed in enumerate(seeds):
+            k, real = plans[r // starts][0], weights[r] > 0
+            cents[r, :k] = spread_centroids(drawn[r, real], weights[r, real], k, seed)
+        cents, costs = settle(lambda c: cluster_sums(points, c), cents, 1e-3)
+        best = [i * starts + int(costs[i * starts : (i + 1) * starts].argmin()) for i in range(len(plans))]
+        cents, costs = settle(lambda c: cluster_sums(points, c), cents[best], 1e-12)
     finally:
         points.unpersist()
     return [c[:k] for c, (k, _) in zip(cents, plans)], costs.tolist()
 
 
+def fit_sample(
+    sample: DataFrame, vec_col: str, plans: Sequence[tuple[int, int]], starts: int = 10, weights_col: str | None = None
+) -> tuple[list[np.ndarray], list[float]]:
+    """``fit_kmeans`` for a sample of bounded size: each plan is fitted by a task of its own that holds the whole sample.
+
+    With ``weights_col``, an array per row, plan i weighs each row by item i.
+    """
+    spark = sample.sparkSession
+    weights = F.col(weights_col) if weights_col else F.array(F.lit(1))
+    held = sample.select(F.col(vec_col).alias("v"), weights.cast("array<double>").alias("w")).orderBy("v", "w").toArrow()
+    if not len(held):
+        raise ValueError("no rows to cluster")
+    x, w = (_vectors(held[c].combine_chunks(), len(held[c][0])) for c in ("v", "w"))
+    shared = spark.sparkContext.broadcast((x, w))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        x, w = shared.value
+        for i in (int(i) for batch in batches for i in batch["id"]):
+            (k, seed), n = plans[i], w[:, i if weights_col else 0]
+            near = lambda cents: np.stack([sums_by_nearest(x, n, c) for c in cents])
+            cents, costs = settle(near, np.stack([spread_centroids(x, n, k, abs(seed) * starts + j) for j in range(starts)]), 1e-3)
+            cents, costs = settle(near, cents[[costs.argmin()]], 1e-12)
+            yield pd.DataFrame({"id": [i], "centroids": [cents[0].tolist()], "cost": [float(costs[0])]})
+
+    fits = spark.range(0, len(plans), numPartitions=len(plans)).mapInPandas(fit, "id long, centroids array<array<double>>, cost double")
+    rows = sorted(fits.collect(), key=lambda r: r["id"])
+    return [np.array(r["centroids"]) for r in rows], [r["cost"] for r in rows]
+
+
 def fit_kmeans_best(df: DataFrame, vec_col: str, k: int, starts: int = 10, seed: int = 42) -> np.ndarray:
     """Centroids of the best of ``starts`` fits."""
     return fit_kmeans(df, vec_col, [(k, seed)], starts)[0][0]

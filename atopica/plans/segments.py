@@ -1,9 +1,8 @@
 """Segmentation jobs: clustering rhinitis patients and diary entries, choosing and comparing k,
 and testing how stable the segments are (holdout drift, seed sweeps, bootstrap Jaccard).
 
-All starts, values of k, seeds and bootstrap rounds of a job advance together in each pass over the
-rows (see ``operators.clustering``). Only model-sized values (centroids,
-scalers, per-cluster means) reach the driver.
+Fits to all rows advance together in each pass over them; fits to a bounded sample run side by side (see
+``operators.clustering``). Only model-sized values (centroids, scalers, per-cluster means) and such samples reach the driver.
 """
 
 from __future__ import annotations
@@ -135,7 +134,7 @@ def silhouette_score(spark: SparkSession, data_dir: str, n: int = SAMPLE_N, seed
 
 def _fit_sample(sample: DataFrame, plans: list[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
     """Fit each (k, seed) on the sample: (run, k, seed, inertia, silhouette), and the sample with run and cluster."""
-    fits, costs = cl.fit_kmeans(sample, "v", plans, STARTS)
+    fits, costs = cl.fit_sample(sample, "v", plans, STARTS)
     labelled = cl.with_clusters(sample, "v", fits)
     rows = [(i, k, seed, cost) for i, ((k, seed), cost) in enumerate(zip(plans, costs))]
     runs = sample.sparkSession.createDataFrame(rows, "run int, k int, seed long, inertia double")
@@ -257,14 +256,14 @@ def bootstrap_stability(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_dir(spark, "bootstrap_stability", out_dir)
     pool = sampling.exact_sample(_mix_scaled(spark, data_dir, out), "SUBJECT_ID", pool_n, seed).select("SUBJECT_ID", "v")
     pool = store(pool, f"{out}/pool")
-    base = cl.fit_kmeans_best(pool, "v", k, starts=STARTS, seed=seed)
+    base = cl.fit_sample(pool, "v", [(k, seed)], STARTS)[0][0]
     draws = sampling.bootstrap_weights(pool, "SUBJECT_ID", rounds, seed).groupBy("SUBJECT_ID").agg(
         F.map_from_entries(F.collect_list(F.struct("round", "weight"))).alias("drawn")
     )
     times = F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), lambda r: F.coalesce(F.try_element_at("drawn", r), F.lit(0)))
     points = pool.join(draws, "SUBJECT_ID").select("v", times.alias("times"), cl.nearest_centroid(F.col("v"), base).alias("base"))
     points = store(points, f"{out}/draws")
-    fits, _ = cl.fit_kmeans(points, "v", [(k, r) for r in range(rounds)], starts=5, weights_col="times")
+    fits, _ = cl.fit_sample(points, "v", [(k, r) for r in range(rounds)], starts=5, weights_col="times")
     labelled = cl.with_clusters(points, "v", fits).withColumn("weight", F.col("times")[F.col("run")])
     per_round = store(cl.matched_jaccard(labelled, k), f"{out}/rounds")
     summary = per_round.agg(

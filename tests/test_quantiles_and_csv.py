@@ -29,13 +29,34 @@ def test_planted_clusters_are_found_for_each_k(spark):
     centres = np.array([[0, 0], [9, 0], [0, 9], [9, 9]], float)
     x = np.repeat(centres, 50, 0) + rng.normal(0, 0.1, (200, 2))
     df = spark.createDataFrame(pd.DataFrame({"v": x.tolist(), "w": [[1, int(i < 150)] for i in range(200)]}))
-    fits, costs = clustering.fit_kmeans(df, "v", [(4, 1), (3, 1)], starts=5, weights_col="w")
+    fits, costs = clustering.fit_sample(df, "v", [(4, 1), (3, 1)], starts=5, weights_col="w")
     for fit, k in zip(fits, (4, 3)):
         means = x.reshape(4, 50, 2).mean(axis=1)[:k]
         assert np.allclose(sorted(fit.tolist()), sorted(means.tolist()))
     assert costs[0] == pytest.approx(((x.reshape(4, 50, 2) - x.reshape(4, 50, 2).mean(axis=1)[:, None]) ** 2).sum())
     runs = clustering.with_clusters(df, "v", fits).groupBy("run", "cluster").count().toPandas()
     assert runs[runs["run"] == 0]["count"].tolist() == [50] * 4
+    for fit, want in zip(clustering.fit_kmeans(df, "v", [(4, 1), (2, 3)], starts=3)[0], clustering.fit_sample(df, "v", [(4, 1), (2, 3)])[0]):
+        assert len(fit) == len(want) and np.isfinite(fit).all()
+    assert np.allclose(sorted(clustering.fit_kmeans_best(df, "v", 4, 3).tolist()), sorted(fits[0].tolist()))
+
+
+@pytest.mark.parametrize("starts", [1, 4])
+def test_clusters_do_not_depend_on_how_rows_are_stored(spark, starts):
+    # Rows without clear clusters, so that other starts would end elsewhere.
+    x = np.random.default_rng(4).normal(0, 1, (3000, 5)).round(1)
+    df = spark.createDataFrame(pd.DataFrame({"v": x.tolist()}))
+    fits, costs = zip(*(clustering.fit_kmeans(df.repartition(n), "v", [(6, 1), (3, 2)], starts) for n in (3, 7)))
+    assert costs[0] == pytest.approx(costs[1], rel=1e-9)
+    assert all(np.allclose(a, b) for a, b in zip(*fits))
+
+
+def test_few_rows_fill_few_clusters(spark):
+    df = spark.createDataFrame([([1.0, 2.0],)] * 5 + [([3.0, 4.0],)], "v array<double>")
+    fits, costs = clustering.fit_kmeans(df, "v", [(4, 0)], starts=2)
+    assert {tuple(c) for c in fits[0]} == {(1.0, 2.0), (3.0, 4.0)} and costs == [0.0]
+    with pytest.raises(ValueError, match="no rows"):
+        clustering.fit_kmeans(df.limit(0), "v", [(2, 0)])
 
 
 def test_csv_files_with_different_column_orders(spark, tmp_path):
