@@ -2,8 +2,8 @@
 location, air, forecast, severity, risks) and appending the scored records to the history.
 
 The segment of a request comes from its symptom scores and the fixed segment profiles (the
-inverse-distance scorer). All steps are joins and projections in one plan; the environment
-lookups are the calendar-bounded as-of joins of ``plans.environment``.
+inverse-distance scorer). The environment comes from the archive of parsed responses, of which only
+the days around the requests are read; the lookups are the calendar-bounded as-of joins of ``plans.environment``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from atopica.functions.scores import SCORE_COLUMNS, risk_rules, severity, severi
 from atopica.functions.times import to_local
 from atopica.operators.profiles import profile_probabilities
 from atopica.plans import environment as env
+from atopica.plans.archive import archive_path, needed_readings, update_archive
 from atopica.plans.common import output_dir, store
 from atopica.session import run_dir, storage_root
 from atopica.sources.tables import SCORE_HISTORY, read_table
@@ -49,19 +50,21 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     return checked.select(*first, *[c for c in FIELD_NAMES if c not in first])
 
 
-def assess(requests: DataFrame, stations: DataFrame, air_feed: DataFrame, forecast_feed: DataFrame, guide: DataFrame) -> DataFrame:
-    """Score and enrich every valid request; a missing feed leaves nulls and keeps the request."""
-    from atopica.sources.feeds import parse_air, parse_forecast
-
+def located_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
+    """Valid requests with their local time, station and forecast cell."""
     valid = validated(requests).where("valid").withColumn("local_time", to_local("requested_at"))
-    located = env.resolve_places(valid, stations, "place")
-    readings, _ = parse_air(air_feed)
-    hourly, _ = parse_forecast(forecast_feed)
-    with_air = env.latest_air(located, readings)
-    with_fc = env.next_forecast_for(with_air, hourly)
-    scored = profile_probabilities(with_fc)
-    g = guide.select(F.col("label").alias("segment"), "description", "tips")
-    enriched = scored.join(F.broadcast(g), "segment", "left").withColumns(
+    return env.resolve_places(valid, stations, "place")
+
+
+def enriched(scored: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
+    """Located requests that have a ``segment``, with guide, air, forecast, severity and risks.
+
+    The environment comes from the archive at ``archive``. Without a reading its columns stay null and the request is kept.
+    """
+    readings, hourly = needed_readings(scored.sparkSession, archive, scored)
+    with_env = env.next_forecast_for(env.latest_air(scored, readings), hourly)
+    entry = guide.select(F.col("label").alias("segment"), "description", "tips")
+    known = with_env.join(F.broadcast(entry), "segment", "left").withColumns(
         {
             "severity": severity(),
             "pm10": F.col("air.pm10"),
@@ -69,9 +72,14 @@ def assess(requests: DataFrame, stations: DataFrame, air_feed: DataFrame, foreca
             "humidity": F.col("forecast.humidity"),
             "temperature": F.col("forecast.temperature"),
         }
-    ).withColumn("band", severity_band("severity"))
-    risks = risk_rules("segment", "severity", "pm10", "pm25", "humidity", *SCORE_COLUMNS)
-    return enriched.select(
+    )
+    return known.withColumn("risks", risk_rules("segment", "severity", "pm10", "pm25", "humidity", *SCORE_COLUMNS))
+
+
+def assess(requests: DataFrame, stations: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
+    """Score every valid request by the segment profiles and enrich it."""
+    located = store(located_requests(requests, stations), run_dir(requests.sparkSession, "requests-located"))
+    return enriched(profile_probabilities(located), archive, guide).withColumn("band", severity_band("severity")).select(
         "request_id",
         "user_id",
         "requested_at",
@@ -93,7 +101,7 @@ def assess(requests: DataFrame, stations: DataFrame, air_feed: DataFrame, foreca
         *SCORE_COLUMNS,
         "severity",
         "band",
-        risks.alias("risks"),
+        "risks",
     )
 
 
@@ -143,20 +151,17 @@ def append_history(records: DataFrame, path: str) -> DataFrame:
     return dated.drop("request_id", "created_date")
 
 
-def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assess(
-        read_table(spark, data_dir, "score_requests"),
-        read_table(spark, data_dir, "stations"),
-        read_table(spark, data_dir, "air_feed"),
-        read_table(spark, data_dir, "forecast_feed"),
-        read_table(spark, data_dir, "segment_guide"),
-    )
+def _assessed(spark: SparkSession, data_dir: str, archive: str) -> DataFrame:
+    update_archive(spark, data_dir, archive, ("air", "forecast"))
+    tables = {n: read_table(spark, data_dir, n) for n in ("score_requests", "stations", "segment_guide")}
+    return assess(tables["score_requests"], tables["stations"], archive, tables["segment_guide"])
 
 
 def request_assessment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assess every valid request and append the scored records to the history."""
     out = output_dir(spark, "request_assessment", out_dir)
-    assessed = store(_assessed(spark, data_dir), f"{out}/assessed")
+    archive = f"{out_dir}/archive" if out_dir else archive_path(spark, data_dir)
+    assessed = store(_assessed(spark, data_dir, archive), f"{out}/assessed")
     append_history(history_records(assessed), f"{out_dir}/history" if out_dir else history_path(spark, data_dir))
     return assessed
 
@@ -164,5 +169,6 @@ def request_assessment(spark: SparkSession, data_dir: str, out_dir: str | None =
 def history_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each scored request to the history, unless the log or the ``score_history`` table has it; returns the records."""
     known = read_table(spark, data_dir, "score_history").select("id")
-    records = history_records(_assessed(spark, data_dir)).join(known, "id", "left_anti")
+    archive = f"{out_dir}/archive" if out_dir else archive_path(spark, data_dir)
+    records = history_records(_assessed(spark, data_dir, archive)).join(known, "id", "left_anti")
     return append_history(records, f"{out_dir}/history" if out_dir else history_path(spark, data_dir))

@@ -9,6 +9,7 @@ writes to sinks that survive restarts without losing or repeating input:
 - ``stream_segment_means``: per (segment, day) counts and means in update mode with a 7-day
   watermark, so state older than the allowance is dropped. Each micro-batch merges its updated rows
   into the previous version of the current table and publishes the result.
+- ``stream_trained_assessment``: the same with the newest trained model, so a retrained one is used without a restart.
 - ``stream_request_scoring``: each micro-batch of requests runs the batch assessment (validation,
   profile scoring, as-of environment lookups) and is appended to the history that batch runs use too;
   a replayed batch adds only the requests that are missing there.
@@ -31,6 +32,8 @@ from atopica.functions.labels import canonical_segment
 from atopica.functions.scores import SCORE_COLUMNS
 from atopica.plans import environment as env
 from atopica.plans import requests as req_jobs
+from atopica.plans import scoring
+from atopica.plans.archive import archive_path, update_archive
 from atopica.plans.common import output_dir
 from atopica.sources import feeds
 from atopica.sources.tables import SCHEMAS, read_table
@@ -157,16 +160,20 @@ def stream_segment_means(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_segment_means(spark, out)
 
 
-def request_scoring_query(spark: SparkSession, data_dir: str, out: str, history: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the request-scoring stream: each micro-batch is assessed and appended to ``history``."""
+def request_scoring_query(
+    spark: SparkSession, data_dir: str, out: str, history: str, archive: str, available_now: bool = True, max_files_per_trigger: int | None = None
+):
+    """Start the request-scoring stream: each micro-batch is assessed and appended to ``history``.
+
+    Air and forecast responses that arrived since the last micro-batch are added to ``archive`` first.
+    """
     stations = read_table(spark, data_dir, "stations")
-    air = read_table(spark, data_dir, "air_feed")
-    forecast = read_table(spark, data_dir, "forecast_feed")
     guide = read_table(spark, data_dir, "segment_guide")
     requests = stream_source(spark, data_dir, "score_requests", max_files_per_trigger)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        assessed = req_jobs.assess(batch, stations, air, forecast, guide)
+        update_archive(spark, data_dir, archive, ("air", "forecast"))
+        assessed = req_jobs.assess(batch, stations, archive, guide)
         req_jobs.append_history(req_jobs.history_records(assessed), history)
         rejected = req_jobs.validated(batch).where("NOT valid").select("request_id", "user_id", "requested_at", "reasons")
         rejected.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
@@ -184,5 +191,30 @@ def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     """Validate and score requests as they arrive; returns the history records written."""
     out = output_dir(spark, "stream_request_scoring", out_dir)
     history = f"{out_dir}/history" if out_dir else req_jobs.history_path(spark, data_dir)
-    _run(request_scoring_query(spark, data_dir, out, history))
+    archive = f"{out_dir}/archive" if out_dir else archive_path(spark, data_dir)
+    _run(request_scoring_query(spark, data_dir, out, history, archive))
     return req_jobs.read_history(spark, history).drop("request_id", "created_date")
+
+
+def trained_assessment_query(
+    spark: SparkSession, data_dir: str, out: str, registry: str, archive: str, history: str, available_now: bool = True, max_files_per_trigger: int | None = None
+):
+    """Start the stream that assesses requests with the newest model in ``registry``, which may change while it runs.
+
+    Each micro-batch has a folder of its own below ``out``, so one that is replayed replaces its results.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        scoring.assess_and_append(batch, data_dir, registry, archive, history, f"{out}/assessed/epoch={epoch}")
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return (
+        stream_source(spark, data_dir, "score_requests", max_files_per_trigger).writeStream.foreachBatch(publish)
+        .option("checkpointLocation", f"{out}/checkpoints/assessed").trigger(**trigger).start()
+    )
+
+
+def stream_trained_assessment(spark: SparkSession, data_dir: str, out_dir: str, registry: str) -> DataFrame:
+    """Assess the requests that have arrived since the last call; returns all results so far."""
+    _run(trained_assessment_query(spark, data_dir, out_dir, registry, f"{out_dir}/archive", f"{out_dir}/history"))
+    return scoring.trained_columns(spark.read.parquet(f"{out_dir}/assessed"))
