@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into a small tree. Elements whose tag is never part of an article (menus, forms, scripts and the like) are
-left out. Elements with a telling class, id or role (adverts, sidebars, comments) are left out too, unless they hold an article,
+left out; a header is left out unless it belongs to an article and so holds its title. Elements with a telling class, id or role (adverts, sidebars, comments) are left out too, unless they hold an article,
 a main element or most of the page's plain text, as wrappers named after a sidebar do.
 
 For every other node the text density is its characters per tag, lowered by the share of characters inside links. The node whose
@@ -38,13 +38,16 @@ SEALED = set("head script style noscript template select textarea iframe svg can
 # Tags that end an open element of the same group, and the elements they can't reach beyond.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html"}
-# Words in class, id or role that mark parts of a page outside its article.
+# Words in class, id or role that mark parts of a page outside its article. Headings and running text are marked by adverts only: words such
+# as "header" or "search" often stand on them within an article.
+ADVERTS = r"ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo"
 NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside"
+    rf"(?:^|[\s_-])(?:{ADVERTS}|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside"
     r"|comments?|disqus|replies|respond|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related"
     r"|recommended|widget|toolbar|pagination|search|complementary|contentinfo|dialog)(?:$|[\s_-])",
     re.I,
 )
+ADVERT = re.compile(rf"(?:^|[\s_-])(?:{ADVERTS})(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
 ARTICLES = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -98,10 +101,11 @@ class TreeBuilder(HTMLParser):
             self._close(SIBLINGS[tag], SCOPES)
         if tag in VOID:
             self.at.children.append(" " if tag != "hr" else Node(tag, self.at))
-        elif tag in SKIPPED:
+        elif tag in SKIPPED and not (tag == "header" and self.open["article"]):
             self.skipping = [tag]
         else:
-            marked = tag not in ARTICLES and bool(marks and NOISE.search(marks))
+            noise = NOISE if tag in BLOCKS - HEADINGS else ADVERT
+            marked = tag not in ARTICLES and bool(marks and noise.search(marks))
             self.at.children.append(node := Node(tag, self.at, marked))
             self.at = node
             self.open[tag] += 1
@@ -286,7 +290,11 @@ def keep_article(best: Node) -> Node:
     while node:
         in_article, node = in_article or node.tag in ARTICLES, node.parent
     if not in_article and not mostly_links(best):
-        best.children = [c for c in best.children if isinstance(c, str) or c.tag not in GROUPS or not mostly_links(c)]
+        # Groups of links are menus, but a list of them below the text names its sources.
+        text = next((i for i, c in enumerate(best.children) if isinstance(c, Node) and c.own and not mostly_links(c)), len(best.children))
+        best.children = [
+            c for i, c in enumerate(best.children) if isinstance(c, str) or c.tag not in GROUPS or not mostly_links(c) or i > text and c.tag in ("ul", "ol", "dl")
+        ]
     weights = [c.peak for c in best.elements] or [best.peak]
     usual = sum(w * w for w in weights) / max(sum(weights), 1.0)
     least, node = best.density, best
