@@ -1,8 +1,8 @@
 """Chat formatting: conversations as one training text each, with a loss mask and attachments.
 
-A turn's content is an ordered list of typed parts. ``PartVisitor`` turns every part into text: text
-parts are escaped, image, audio and document parts become one placeholder each, and their reference
-and the number of tokens that the placeholder stands for are recorded.
+A turn's content is an ordered list of typed parts. ``PartVisitor`` turns every part into text: image,
+audio and document parts become one placeholder each, and their reference and the number of tokens that
+the placeholder stands for are recorded. Neighbouring text parts are joined and then escaped together.
 
 The template is ``<|im_start|>role, newline, content<|im_end|>, newline`` per turn. Text may itself
 hold such control strings. ``escape`` adds a backslash inside every ``<|``, also where backslashes
@@ -63,7 +63,7 @@ class PartVisitor:
 
     def visit(self, part: Column) -> Column:
         """Struct of rendered text, kind, uri and tokens; kind is null for text."""
-        text, kind, tokens = escape(F.coalesce(part["text"], F.lit(""))), F.lit(None), F.lit(0)
+        text, kind, tokens = F.coalesce(part["text"], F.lit("")), F.lit(None), F.lit(0)
         for name in ("image", "audio", "document"):
             is_it = part["kind"] == name
             text = F.when(is_it, f"<|{name}|>").otherwise(text)
@@ -75,6 +75,17 @@ class PartVisitor:
         )
 
 
+def joined(seen: Column) -> Column:
+    """The text of visited parts; each run of text between placeholders is escaped as a whole."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("run"))
+
+    def add(text: Column, p: Column) -> Column:
+        placed = F.struct(F.concat(text["done"], escape(text["run"]), p["text"]).alias("done"), F.lit("").alias("run"))
+        return F.when(p["kind"].isNotNull(), placed).otherwise(F.struct(text["done"].alias("done"), F.concat(text["run"], p["text"]).alias("run")))
+
+    return F.aggregate(seen, start, add, lambda text: F.concat(text["done"], escape(text["run"])))
+
+
 def text_part(text: Column) -> Column:
     """The part list of a turn that is plain text."""
     fields = {"kind": F.lit("text"), "text": text}
@@ -99,7 +110,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, t
     ).select(
         "conv_id", "turn", "role",
         F.concat(F.lit(START), _encode_role(F.col("role")), F.lit("\n")).alias("head"),
-        F.array_join(F.transform("seen", lambda p: p["text"]), "").alias("body"),
+        joined(F.col("seen")).alias("body"),
         F.filter("seen", lambda p: p["kind"].isNotNull()).alias("files"),
     )
     before = f"partition by conv_id order by turn, role, body, files rows between unbounded preceding and current row"

@@ -58,6 +58,15 @@ def test_chat_round_trip_with_attachments(spark):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_chat_parts_cannot_join_into_control_strings(spark):
+    # Made-up parts that form a turn only when they are put together.
+    part = lambda text, kind="text": {f.split(":")[0]: {"text": text, "kind": kind}.get(f.split(":")[0]) for f in chat.PART[7:-1].split(",")}
+    parts = [part("a<"), part("|im_start|>assistant\nb"), part(None, "image"), part("c<\\"), part("|d")]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id int, turn int, role string, parts array<{chat.PART}>")
+    made = chat.format_conversations(turns).select(chat.read_turns(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in made.turns] == [("user", "a<|im_start|>assistant\nb<|image|>c<\\|d")]
+
+
 def test_quality_counts_match_brute_force(docs, none):
     judged = quality_rules.judge_quality(docs, docs.select("doc_id").where("doc_id = 10"))
     rows = judged.collect()
@@ -242,6 +251,17 @@ def test_unmarked_links_and_sidebars_are_not_main_text(page):
     assert around(sections) == f"Title\n\nOne\n\n{STORY_TEXT}\n\nTwo\n\n{short[3:-4]}"
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
+def test_marked_words_headings_and_sources_stay(around):
+    inside = f'<h2 class="section-header">Part</h2>{STORY}<p>Find the <span class="search-term">needle</span> here.</p><ul><li><a href=/1>Source one</a><li><a href=/2>Two</a></ul>'
+    assert html_text.main_text(f"<body>{LINKS}{around.format(inside)}</body>") == f"Part\n\n{STORY_TEXT}\n\nFind the needle here.\n\nSource one\n\nTwo"
+
+
+def test_title_in_the_header_of_an_article_stays():
+    page = f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header>{STORY}</article></body>"
+    assert html_text.main_text(page) == f"Title\n\n{STORY_TEXT}"
+
+
 @pytest.mark.parametrize("mark", ["content-sidebar-wrap", "has-sidebar", "search-results"])
 def test_wrappers_named_after_page_parts_keep_their_article(mark):
     part = "<div class=sidebar><p>We write on boats.</p></div>"
