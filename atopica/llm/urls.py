@@ -30,12 +30,12 @@ RULES = [
 
 # Hosts whose urls are labelled 1 (block): gambling, pills, adult, advertising and link farms.
 BLOCKED_HOSTS = """
-casino-royal.test online-casino.test win-casino-now.test casino-win.test slots-jackpot.test poker-win.test
-free-bets.test sports-bets.test best-betting.test free-spins.test lucky-bets.test bets-online.test
-cheap-pills.test buy-pills.test pills-online.test pharmacy-cheap.test cheap-meds.test diet-pills.test
-adult-x.test adult-video.test xxx-adult.test adult-chat.test adult-dating.test sex-adult.test
-ads-track.test track-ads.test ads-server.test click-ads.test banner-ads.test ad-tracker.test
-spam-farm.test link-farm.test seo-spam.test content-farm.test spam-links.test farm-links.test
+casino-royal.test online-casino.test win-casino-now.test slots-jackpot.test poker-win.test
+sports-bets.test best-betting.test free-spins.test lucky-bets.test bets-online.test
+buy-pills.test pills-online.test pharmacy-cheap.test cheap-meds.test diet-pills.test
+adult-video.test xxx-adult.test adult-chat.test adult-dating.test sex-adult.test
+track-ads.test ads-server.test click-ads.test banner-ads.test ad-tracker.test
+link-farm.test seo-spam.test content-farm.test spam-links.test farm-links.test
 free-money.test cheap-loans.test replica-watches.test win-prize.test cheap-bags.test free-gift.test
 """.split()
 
@@ -45,7 +45,7 @@ city-library.test daily-news.test open-science.test school-math.test garden-note
 river-museum.test history-lessons.test cooking-home.test travel-diary.test health-guide.test music-review.test
 bird-watch.test local-paper.test language-course.test code-manual.test astronomy-club.test law-review.test
 university.test encyclopedia.test theatre.test hospital.test biology.test geography.test
-thother.test threading.test nation.test mention.test shorter.test winter.test
+mother.test reading.test nation.test mention.test shorter.test winter.test
 thunder.test heather.test thinner.test station.test weather.test another.test
 northern.test thistle.test easter.test reader.test ocean.test meadow.test
 """.split()

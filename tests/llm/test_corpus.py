@@ -174,7 +174,8 @@ def test_url_rules_and_model(spark):
 def test_url_model_judges_unseen_hosts_and_paths(spark):
     # Made-up urls; no host is in the labelled table, nor any path but the usual ones that say nothing.
     bad = ["http://riverside.org/games/casino-bonus", "http://oakschool.org/shop/pills-cheap", "http://townhall.org/1/free-bets.html",
-           "http://hillside.org/adult/xxx-1", "http://megacasino.org/en/4", "http://pillshop-cheap.org/"]
+           "http://hillside.org/adult/xxx-1", "http://megacasino.org/en/4", "http://pillshop-cheap.org/",
+           *[f"http://{h}.org/en/7" for h in ("casino-win", "free-bets", "cheap-pills", "adult-x", "ads-track", "spam-farm")]]
     good = ["http://riverside.org/games/chess", "http://oakschool.org/shop/books", "http://townhall.org/1/minutes.html",
             "http://hillside.org/news/1", "http://mapleschool.org/en/4", "http://chessclub.org/de/8"]
     pages = spark.createDataFrame([(u, "block") for u in bad] + [(u, "allow") for u in good], "url string, want string")
