@@ -4,7 +4,10 @@ sequence classifier, and the end-to-end offline training run."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from atopica.sources.tables import read_table
 
 CLASSES = (0, 1, 2)
 FOLDS = 5
+VALIDATION_SHARE = 0.2
+TEST_SHARE = 0.1
 
 
 def _training_table(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, dict[int, str]]:
@@ -28,8 +33,10 @@ def _training_table(spark: SparkSession, data_dir: str, out: str) -> tuple[DataF
     return table.drop("cluster_label"), label_map
 
 
-def fit_classifier(table: DataFrame):
-    return classify.fit_one_vs_rest(table, CLIN8, "cluster", CLASSES, "SUBJECT_ID")
+def fit_classifier(table: DataFrame, key: str = "SUBJECT_ID", test_share: float = 0.0) -> dict:
+    """The segment classifier of ``table``; by hash of the key, a fifth of the rows decides when it stops and ``test_share`` is left out."""
+    place = classify.hashed_share(key)
+    return classify.fit_boosted(table.where(place < 1 - test_share), CLIN8, "cluster", CLASSES, place < VALIDATION_SHARE)
 
 
 def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,24 +46,37 @@ def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def train_and_save(table: DataFrame, label_map: dict[int, str], out: str) -> DataFrame:
-    """Fit the classifier to ``table``, save it with its validation scores, and return the table's scores."""
-    models = fit_classifier(table)
-    scored = classify.predict_one_vs_rest(table, CLIN8, models)
-    right = (F.col("predicted") == F.col("cluster")).cast("double")
-    held_out = classify.validation_flag("SUBJECT_ID")
+    """Fit the classifier to ``table``, save it with its accuracy on each part of the rows, and return the table's scores.
+
+    The test rows neither trained the model nor decided when it stops.
+    """
+    model = fit_classifier(table, test_share=TEST_SHARE)
+    scored = store(classify.predict_boosted(table, model).select("SUBJECT_ID", "cluster", "predicted", "p0", "p1", "p2", "confidence"), f"{out}/scores")
+    right, place = (F.col("predicted") == F.col("cluster")).cast("double"), classify.hashed_share("SUBJECT_ID")
+    valid, test = place < VALIDATION_SHARE, place >= 1 - TEST_SHARE
     scores = scored.agg(
-        F.avg(F.when(held_out, right)).alias("validation_accuracy"), F.count_if(held_out).alias("validation_rows"),
-        F.avg(F.when(~held_out, right)).alias("train_accuracy"),
+        F.avg(F.when(~valid & ~test, right)).alias("train_accuracy"), F.avg(F.when(valid, right)).alias("validation_accuracy"),
+        F.avg(F.when(test, right)).alias("test_accuracy"), F.count_if(test).alias("test_rows"), F.count("*").alias("rows"),
     ).first().asDict()
-    trees = {str(c): m.getNumTrees for c, m in models.items()}
-    classify.save_bundle(table.sparkSession, f"{out}/classifier", models, CLIN8, label_map, {**scores, "best_iteration": trees})
-    return store(scored.select("SUBJECT_ID", "cluster", "predicted", "p0", "p1", "p2", "confidence"), f"{out}/scores")
+    classify.save_bundle(f"{out}/classifier", model, label_map, {**scores, "best_iteration": best_round(model)})
+    return scored
+
+
+def best_round(model: dict) -> int:
+    return model["rounds"].where("kept").count()
+
+
+def classifier_learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log loss of the segment classifier after every round of its training, and which rounds the saved model keeps."""
+    out = output_dir(spark, "classifier_learning_curve", out_dir)
+    train_and_save(*_training_table(spark, data_dir, out), out)
+    return spark.read.parquet(f"{out}/classifier/rounds").select("round", "train_loss", "valid_loss", "kept")
 
 
 def score_with_bundle(spark: SparkSession, records: DataFrame, bundle_path: str) -> DataFrame:
     """Class id, label ('cluster N' when unmapped), probabilities and confidence to 4 decimals."""
-    models, meta = classify.load_bundle(spark, bundle_path)
-    scored = classify.predict_one_vs_rest(records, meta["features"], models)
+    meta = classify.load_bundle(spark, bundle_path)
+    scored = classify.predict_boosted(records, meta)
     labels = F.create_map(*[F.lit(x) for k, v in meta["label_map"].items() for x in (int(k), v)])
     classes = meta["classes"]
     return scored.select(
@@ -72,16 +92,15 @@ def classifier_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Score the rhinitis feature table with a freshly saved classifier bundle."""
     out = output_dir(spark, "classifier_scores", out_dir)
     table, label_map = _training_table(spark, data_dir, out)
-    classify.save_bundle(spark, f"{out}/classifier", fit_classifier(table), CLIN8, label_map)
+    classify.save_bundle(f"{out}/classifier", fit_classifier(table), label_map)
     return score_with_bundle(spark, table.drop("cluster"), f"{out}/classifier")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None, quantile: float = 0.6) -> DataFrame:
-    """Features ranked by mean impurity importance of the class models; top three named and
+    """Features ranked by their share of the gain of all splits; top three named and
     those at or above the ``quantile`` of importances flagged."""
     out = output_dir(spark, "feature_importance", out_dir)
-    models = fit_classifier(_training_table(spark, data_dir, out)[0])
-    imps = classify.mean_importances(models, len(CLIN8))
+    imps = classify.importances(fit_classifier(_training_table(spark, data_dir, out)[0]))
     cut = float(np.quantile(imps, quantile))
     order = sorted(range(len(CLIN8)), key=lambda i: (-imps[i], i))
     rows = [(r + 1, CLIN8[i], float(imps[i]), r < 3, bool(imps[i] >= cut)) for r, i in enumerate(order)]
@@ -99,22 +118,20 @@ def cross_validate(table: DataFrame, out: str, k: int = FOLDS, seed: int = 42) -
     """``classifier_cross_validation`` of a table with the classifier's features and target."""
     spark = table.sparkSession
     folded = store(sampling.stratified_folds(table, "SUBJECT_ID", "cluster", k, seed), f"{out}/folds")
-    preds = []
-    stats = []
-    for f in range(k):
-        models = classify.fit_one_vs_rest(folded.where(F.col("fold") != f), CLIN8, "cluster", CLASSES, "SUBJECT_ID")
-        scored = classify.predict_one_vs_rest(folded.where(F.col("fold") == f), CLIN8, models).select(
-            F.lit(f + 1).alias("fold"), F.col("cluster").alias("truth"), F.col("predicted").alias("pred")
-        )
-        scored = store(scored, f"{out}/predictions/fold={f + 1}")
-        preds.append(scored)
-        stats.append((f + 1, max(m.getNumTrees for m in models.values())))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
+
+    def fit_and_test(fold: int) -> tuple[int, int]:
+        model = fit_classifier(folded.where(F.col("fold") != fold))
+        scored = classify.predict_boosted(folded.where(F.col("fold") == fold), model)
+        store(scored.select(F.col("cluster").alias("truth"), F.col("predicted").alias("pred")), f"{out}/predictions/fold={fold + 1}")
+        return fold + 1, best_round(model)
+
+    # The folds don't depend on each other, so their Spark jobs run side by side.
+    with ThreadPoolExecutor(k) as pool:
+        stats = list(pool.map(inheritable_thread_target(spark)(fit_and_test), range(k)))
+    allp = spark.read.parquet(f"{out}/predictions")
     conf = allp.groupBy("truth", "pred").agg(F.count(F.lit(1)).alias("n"))
     store(conf, f"{out}/confusion")
-    per_fold = _fold_metrics(allp)
+    per_fold = fold_metrics(allp)
     best = spark.createDataFrame(stats, "fold int, best_iteration int")
     per_fold = per_fold.join(best, "fold").select(
         F.col("fold").cast("string").alias("fold"), "n_test", "accuracy", "f1_weighted", "best_iteration"
@@ -137,7 +154,7 @@ def cross_validate(table: DataFrame, out: str, k: int = FOLDS, seed: int = 42) -
     return per_fold.unionByName(tail)
 
 
-def _fold_metrics(preds: DataFrame) -> DataFrame:
+def fold_metrics(preds: DataFrame) -> DataFrame:
     """Per fold: n_test, accuracy and support-weighted F1 (undefined ratios count as 0)."""
     cells = preds.groupBy("fold", "truth", "pred").agg(F.count(F.lit(1)).alias("n"))
     per_class = []

@@ -47,9 +47,9 @@ def score_with_saved_model(spark: SparkSession, records: DataFrame, classifier_p
     The classifier scores if its bundle loads whole, else the clustering; if neither loads, its error is raised.
     """
     try:
-        models, meta = classify.load_bundle(spark, classifier_path)
+        meta = classify.load_bundle(spark, classifier_path)
         labels, kind = meta["label_map"], "classifier"
-        scored = classify.predict_one_vs_rest(classify.with_absent_as_zero(records, meta["features"]), meta["features"], models)
+        scored = classify.predict_boosted(classify.with_absent_as_zero(records, meta["features"]), meta)
     except NOT_LOADED as error:
         log.warning("no classifier at %s (%s); scoring with the clustering", classifier_path, type(error).__name__)
         bundle = segments.load_model(spark, clustering_path)
@@ -68,12 +68,20 @@ def counted_allergies() -> Column:
     return F.when(F.col("has_food_allergy") == 0, 0).otherwise(F.col("food_allergy_count")).cast("int")
 
 
+def new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def mark_complete(spark: SparkSession, registry: str, version: str) -> str:
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(f"{registry}/{version}/complete")
+    return version
+
+
 def publish_model(spark: SparkSession, data_dir: str, registry: str) -> str:
     """Train the segment model on the cohort and add it to the registry; returns the version's name."""
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    version = new_version()
     classifier.segment_classifier(spark, data_dir, f"{registry}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(f"{registry}/{version}/complete")
-    return version
+    return mark_complete(spark, registry, version)
 
 
 def newest_model(spark: SparkSession, registry: str) -> str:

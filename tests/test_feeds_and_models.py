@@ -73,11 +73,11 @@ def test_history_grows_by_new_requests_only(spark, tmp_path):
 
 def test_saved_classifier_scores_alike_and_clustering_stands_in(spark, tmp_path):
     rows = spark.range(400).select("id", (F.col("id") % 3).cast("int").alias("y"), (F.col("id") % 3 * 10.0).alias("x"))
-    models = classify.fit_one_vs_rest(rows, ["x"], "y", (0, 1, 2), "id", {"maxIter": 3, "minInstancesPerNode": 1})
+    model = classify.fit_boosted(rows, ["x"], "y", (0, 1, 2), F.col("id") < 40, {"rounds": 3, "min_rows": 1})
     saved, clusters = str(tmp_path / "classifier"), str(tmp_path / "clusters")
-    classify.save_bundle(spark, saved, models, ["x"], {0: "low", 1: "mid"})
+    classify.save_bundle(saved, model, {0: "low", 1: "mid"})
     segments.save_model(spark, clusters, features=["x", "absent"], scaler={"x": [10.0, 10.0], "absent": [0.0, 1.0]}, centroids=[[-1, 0], [0, 0], [1, 0]], label_map={"0": "low"})
-    want = {r.id: round(r.p0, 4) for r in classify.predict_one_vs_rest(rows, ["x"], models).collect()}
+    want = {r.id: round(r.p0, 4) for r in classify.predict_boosted(rows, model).collect()}
     got = scoring.score_with_saved_model(spark, rows, saved, clusters).collect()
     assert {r.id: r.p0 for r in got} == pytest.approx(want, abs=1e-4)
     assert {(r.y, r.model_type, r.cluster_label) for r in got} == {(0, "classifier", "low"), (1, "classifier", "mid"), (2, "classifier", "cluster 2")}
