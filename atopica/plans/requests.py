@@ -127,7 +127,14 @@ def history_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_LOG).parquet(path)
+    """The history at ``path`` with one record per request.
+
+    Writers that run at once can each append the same request. Every reader then takes the same one of these records.
+    """
+    keys = ["created_date", "request_id"]
+    values = [c for c in HISTORY_LOG.names if c not in keys]
+    log = spark.read.schema(HISTORY_LOG).parquet(path)
+    return log.groupBy(*keys).agg(F.min(F.struct(*values)).alias("r")).select("request_id", *[f"r.{c}" for c in values], "created_date")
 
 
 def append_history(records: DataFrame, path: str) -> DataFrame:
