@@ -48,7 +48,8 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
 
 
 def publish_version(table: DataFrame, path: str, epoch: int) -> None:
-    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    """Write the small ``table`` as one file. Its partitions are computed in tasks of their own; only the finished rows meet in one."""
+    table.repartition(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 def newest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:

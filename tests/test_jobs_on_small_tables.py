@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from atopica.operators import stats
 from atopica.plans import exposure, history, notes, requests
@@ -111,6 +113,13 @@ def test_segment_means_stream_goes_on_after_a_stop(spark, tmp_path):
     assert ("respiratory", DAY[0], 2, 5.0) in got
 
 
+def test_a_version_is_one_file_computed_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    jobs.publish_version(spark.range(0, 4, 1, 4).select("id", task("id").alias("task")), str(tmp_path), 3)
+    written = jobs.newest_version(spark, str(tmp_path))
+    assert len(written.inputFiles()) == 1 and {(r.id, r.task) for r in written.collect()} == {(i, i) for i in range(4)}
+
+
 def test_batch_and_stream_score_requests_alike(spark, sf0001, tmp_path):
     batch = requests.request_assessment(spark, sf0001, str(tmp_path / "batch"))
     valid = requests.validated(read_table(spark, sf0001, "score_requests")).where("valid")
