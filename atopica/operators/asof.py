@@ -2,15 +2,10 @@
 
 Spark has no as-of join, and a window over (key, time) puts a whole key in one task, which is
 a bottleneck when one station or cell carries a large share of the requests. ``asof_backward``
-splits the search at a time grain (an hour by default):
-
-1. within the left row's own grain bucket: an equi-join on (key, bucket) filtered to right
-   times <= the left time, reduced with ``max_by`` per left row;
-2. before the bucket: the latest right row of each earlier bucket is carried forward over the
-   distinct (key, bucket) pairs only. That table is bounded by keys x buckets in the time span,
-   not by the number of rows, so its per-key window stays small however many rows share a key.
-
-The answer is the in-bucket match if there is one, else the carried one.
+splits the time into buckets (an hour by default) and builds one lookup row per key and bucket: the
+bucket's right rows in time order, and the latest one of all earlier buckets. That table is bounded
+by keys x buckets in the time span, so its per-key window stays small however many left rows share a
+key. The left rows meet it in one join and are neither grouped nor sorted with values attached.
 """
 
 from __future__ import annotations
@@ -35,36 +30,21 @@ def asof_backward(
     """Add struct column ``out`` (``right_time`` and ``columns``) of the latest right row with
     the same ``by`` values and ``right_time <= left_time``; null when there is none.
 
-    ``key`` must identify left rows; right rows with a null time never match.
+    Left rows may share their ``key`` or have none. Right rows with a null time never match; those of one
+    bucket are kept together, so they should be few, such as one for each time.
     """
     by = list(by)
+    bucket = [*by, "__bucket"]
     rec = F.struct(F.col(right_time).alias(right_time), *[F.col(c) for c in columns])
-    r = right.where(F.col(right_time).isNotNull()).select(
-        *by, right_time, *columns, F.date_trunc(grain, right_time).alias("__bucket")
-    )
-    lk = left.select(key, *by, left_time, F.date_trunc(grain, left_time).alias("__bucket"))
-
-    same = (
-        lk.alias("l")
-        .join(r.alias("r"), [*by, "__bucket"])
-        .where(F.col(f"r.{right_time}") <= F.col(f"l.{left_time}"))
-        .groupBy(F.col(f"l.{key}").alias(key))
-        .agg(F.max_by(F.struct(*[F.col(f"r.{c}").alias(c) for c in (right_time, *columns)]), F.col(f"r.{right_time}")).alias("__in"))
-    )
-
-    per_bucket = r.groupBy(*by, "__bucket").agg(F.max_by(rec, F.col(right_time)).alias("__rec"))
-    markers = lk.select(*by, "__bucket").distinct().withColumn("__rec", F.lit(None).cast(per_bucket.schema["__rec"].dataType))
-    timeline = markers.withColumn("__kind", F.lit(0)).unionByName(per_bucket.withColumn("__kind", F.lit(1)))
-    w = Window.partitionBy(*by).orderBy("__bucket", "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        timeline.withColumn("__before", F.last("__rec", ignorenulls=True).over(w))
-        .where(F.col("__kind") == 0)
-        .select(*by, "__bucket", "__before")
-    )
+    known = right.where(F.col(right_time).isNotNull()).withColumn("__bucket", F.date_trunc(grain, right_time))
+    rows = known.groupBy(*bucket).agg(F.sort_array(F.collect_list(rec)).alias("__rows"))
+    asked = left.select(*by, F.date_trunc(grain, left_time).alias("__bucket")).distinct()
+    earlier = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lookup = asked.join(rows, bucket, "full").withColumn("__before", F.last(F.try_element_at("__rows", F.lit(-1)), ignorenulls=True).over(earlier))
+    within = F.filter("__rows", lambda r: r[right_time] <= F.col(left_time))
     return (
         left.withColumn("__bucket", F.date_trunc(grain, left_time))
-        .join(same, key, "left")
-        .join(carried, [*by, "__bucket"], "left")
-        .withColumn(out, F.coalesce("__in", "__before"))
-        .drop("__in", "__before", "__bucket")
+        .join(lookup, bucket, "left")
+        .withColumn(out, F.coalesce(F.try_element_at(within, F.lit(-1)), "__before"))
+        .drop("__rows", "__before", "__bucket")
     )

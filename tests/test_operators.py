@@ -258,6 +258,17 @@ def test_next_forecast_worked_case(spark):
     assert got == {1: dt.datetime(2024, 3, 1, 9), 2: dt.datetime(2024, 3, 1, 12), 3: dt.datetime(2024, 3, 1, 12)}
 
 
+def test_rows_meet_only_the_hours_that_can_apply(spark):
+    hours = [(n, 60, 100, "20240301", "0800", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 9) + dt.timedelta(hours=n), float(n), 50.0, 0.0) for n in range(60)]
+    hourly = spark.createDataFrame(hours, "payload_id long, nx int, ny int, base_date string, base_time string, fetched_at timestamp_ntz, forecast_time timestamp_ntz, temperature double, humidity double, precipitation double")
+    # Rows share their key.
+    asks = spark.createDataFrame([(1, 60, 100, dt.datetime(2024, 3, 1, h, 30)) for h in (8, 9, 10)], "k long, nx int, ny int, t timestamp_ntz")
+    found = next_forecast_for(asks, hourly, key="k", time_col="t")
+    assert sorted((r.t.hour, r.forecast.temperature) for r in found.collect()) == [(8, 0.0), (9, 1.0), (10, 2.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(struct(issue_time" not in plan and "Aggregate [k#" not in plan
+
+
 def test_transition_causes(spark):
     rows = [
         (1, "u", "respiratory", 40.0, 50.0, dt.datetime(2024, 1, 1)),
