@@ -33,20 +33,19 @@ _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def _check(e: Column) -> Column:
     """Reason (or null) and typed value of one field entry struct<name, is_int, lo, hi, required, default, x>."""
     x = e["x"]
-    k = F.schema_of_variant(x)
-    absent = x.isNull() | (k == "VOID") | (k == "NULL")
-    text = F.try_variant_get(x, "$", "string")
-    num = F.try_variant_get(x, "$", "double")
-    is_num = k.rlike(_NUMERIC_KIND)
-    as_int = F.when(k == "STRING", F.when(text.rlike(_INT_TEXT), F.trim(text).try_cast("bigint").cast("double"))).when(
-        is_num & (num == F.floor(num)), num
-    )
-    as_number = F.when(k == "STRING", F.when(text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double"))).when(
-        is_num, num
-    )
-    parsed = F.when(e["is_int"], as_int).otherwise(as_number)
-
-    def decide(p: Column) -> Column:
+
+    def from_text(text: Column) -> Column:
+        as_int = F.when(text.rlike(_INT_TEXT), F.trim(text).try_cast("bigint").cast("double"))
+        return F.when(e["is_int"], as_int).otherwise(F.when(text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double")))
+
+    def read(k: Column) -> Column:
+        value = F.when(k == "STRING", bind(F.try_variant_get(x, "$", "string"), from_text)).when(
+            k.rlike(_NUMERIC_KIND), bind(F.try_variant_get(x, "$", "double"), lambda n: F.when(~e["is_int"] | (n == F.floor(n)), n))
+        )
+        return F.struct((x.isNull() | (k == "VOID") | (k == "NULL")).alias("absent"), value.alias("value"))
+
+    def decide(parsed: Column) -> Column:
+        absent, p = parsed["absent"], parsed["value"]
         in_range = (p >= e["lo"]) & (e["hi"].isNull() | (p <= e["hi"]))
         reason = (
             F.when(absent & e["required"], F.concat(e["name"], F.lit(":missing")))
@@ -57,14 +56,15 @@ def _check(e: Column) -> Column:
         value = F.when(absent, e["default"]).otherwise(p)
         return F.struct(reason.alias("reason"), value.alias("value"))
 
-    return bind(parsed, decide)
+    return bind(bind(F.schema_of_variant(x), read), decide)
 
 
 def validate_frame(df: DataFrame, body: str = "body", prefix: str = "") -> DataFrame:
     """Add ``valid``, ``reasons`` and the typed request fields (null unless valid).
 
     The body is parsed once; the twelve field checks run as one ``transform`` over an array of
-    field entries, so every intermediate value is bound once per row.
+    field entries, so every intermediate value is bound once per row. The result is generated by
+    ``inline``: a later filter on it can't be moved below and repeat the checks.
     """
     fields = "struct<" + ", ".join(f"{n}: variant" for n in FIELD_NAMES) + ">"
 
@@ -101,12 +101,12 @@ def validate_frame(df: DataFrame, body: str = "body", prefix: str = "") -> DataF
             F.when(valid, F.transform(c, lambda r: r["value"])).alias("values"),
         )
 
-    out = spread(df).withColumn("__c", bind(checks, summarize))
-    cols = {f"{prefix}reasons": F.col("__c.reasons"), f"{prefix}valid": F.col("__c.valid")}
+    out = spread(df).select("*", F.inline(F.transform(F.array(checks), summarize)).alias("__reasons", "__valid", "__values"))
+    cols = {f"{prefix}reasons": F.col("__reasons"), f"{prefix}valid": F.col("__valid")}
     for i, (name, kind, *_rest) in enumerate(REQUEST_FIELDS):
-        v = F.col("__c.values")[i]
+        v = F.col("__values")[i]
         cols[f"{prefix}{name}"] = v.cast("int") if kind == "int" else v
-    return out.withColumns(cols).drop("__c")
+    return out.withColumns(cols).drop("__reasons", "__valid", "__values")
 
 
 FIELD_NAMES = tuple(f[0] for f in REQUEST_FIELDS)

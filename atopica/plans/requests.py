@@ -52,8 +52,11 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def located_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Valid requests with their local time, station and forecast cell."""
-    valid = validated(requests).where("valid").withColumn("local_time", to_local("requested_at"))
-    return env.resolve_places(valid, stations, "place")
+    return located(validated(requests), stations)
+
+
+def located(checked: DataFrame, stations: DataFrame) -> DataFrame:
+    return env.resolve_places(checked.where("valid").withColumn("local_time", to_local("requested_at")), stations, "place")
 
 
 def enriched(scored: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
@@ -78,8 +81,12 @@ def enriched(scored: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
 
 def assess(requests: DataFrame, stations: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
     """Score every valid request by the segment profiles and enrich it."""
-    located = store(located_requests(requests, stations), run_dir(requests.sparkSession, "requests-located"))
-    return enriched(profile_probabilities(located), archive, guide).withColumn("band", severity_band("severity")).select(
+    return assess_checked(store(validated(requests), run_dir(requests.sparkSession, "requests-checked")), stations, archive, guide)
+
+
+def assess_checked(checked: DataFrame, stations: DataFrame, archive: str, guide: DataFrame) -> DataFrame:
+    """``assess`` for requests that were ``validated`` and stored before."""
+    return enriched(profile_probabilities(located(checked, stations)), archive, guide).withColumn("band", severity_band("severity")).select(
         "request_id",
         "user_id",
         "requested_at",

@@ -34,7 +34,8 @@ from atopica.plans import environment as env
 from atopica.plans import requests as req_jobs
 from atopica.plans import scoring
 from atopica.plans.archive import archive_path, update_archive
-from atopica.plans.common import output_dir
+from atopica.plans.common import output_dir, store
+from atopica.session import run_dir
 from atopica.sources import feeds
 from atopica.sources.tables import SCHEMAS, read_table
 
@@ -174,9 +175,10 @@ def request_scoring_query(
 
     def publish(batch: DataFrame, epoch: int) -> None:
         update_archive(spark, data_dir, archive, ("air", "forecast"))
-        assessed = req_jobs.assess(batch, stations, archive, guide)
+        checked = store(req_jobs.validated(batch), run_dir(spark, "requests-checked"))
+        assessed = req_jobs.assess_checked(checked, stations, archive, guide)
         req_jobs.append_history(req_jobs.history_records(assessed), history)
-        rejected = req_jobs.validated(batch).where("NOT valid").select("request_id", "user_id", "requested_at", "reasons")
+        rejected = checked.where("NOT valid").select("request_id", "user_id", "requested_at", "reasons")
         rejected.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}

@@ -269,6 +269,13 @@ def test_rows_meet_only_the_hours_that_can_apply(spark):
     assert "max_by(struct(issue_time" not in plan and "Aggregate [k#" not in plan
 
 
+def test_checks_run_once_under_a_filter(spark):
+    requests = spark.createDataFrame([(1, '{"has_asthma": "1", "has_atopic_derm": 0, "has_food_allergy": 0, "rhinitis_onset_age": 2.5}'), (2, "{}"), (3, "?")], "k long, body string")
+    valid = validate_frame(requests).where("valid")
+    assert [(r.k, r.has_asthma, r.rhinitis_onset_age) for r in valid.collect()] == [(1, 1, 2.5)]
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_transition_causes(spark):
     rows = [
         (1, "u", "respiratory", 40.0, 50.0, dt.datetime(2024, 1, 1)),
