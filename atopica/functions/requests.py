@@ -69,23 +69,22 @@ def validate_frame(df: DataFrame, body: str = "body", prefix: str = "") -> DataF
     fields = "struct<" + ", ".join(f"{n}: variant" for n in FIELD_NAMES) + ">"
 
     def entries(v: Column) -> Column:
-        obj = F.try_variant_get(v, "$", fields)
-        return F.when(
-            F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("name"),
-                        F.lit(kind == "int").alias("is_int"),
-                        F.lit(float(lo)).alias("lo"),
-                        F.lit(None if hi is None else float(hi)).cast("double").alias("hi"),
-                        F.lit(default is None).alias("required"),
-                        F.lit(None if default is None else float(default)).cast("double").alias("default"),
-                        obj[name].alias("x"),
-                    )
-                    for name, kind, lo, hi, default in REQUEST_FIELDS
-                ]
-            ),
+        return F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), bind(F.try_variant_get(v, "$", fields), of_fields))
+
+    def of_fields(obj: Column) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("name"),
+                    F.lit(kind == "int").alias("is_int"),
+                    F.lit(float(lo)).alias("lo"),
+                    F.lit(None if hi is None else float(hi)).cast("double").alias("hi"),
+                    F.lit(default is None).alias("required"),
+                    F.lit(None if default is None else float(default)).cast("double").alias("default"),
+                    obj[name].alias("x"),
+                )
+                for name, kind, lo, hi, default in REQUEST_FIELDS
+            ]
         )
 
     checks = F.transform(bind(F.try_parse_json(F.col(body)), entries), _check)
