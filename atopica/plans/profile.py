source_profile: shuffle short values instead of a 64-character hash each

Symptom: source_profile shuffled about seven times the size of its input: 697 MB for 0.10 GB.
Evidence: every value of every column, even a short number, was shuffled as a 64-character hex hash, which hardly compresses. 10.5 million such rows made up the shuffle.
Fix: values shorter than 32 bytes are counted as they are, longer ones by their hash in 32 raw bytes. Each value's short form is computed in a projection of its own, so its text is made once.
Effect: at 1 GB of input CPU 925 -> 680 s, shuffle 6.78 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 6753 -> 3062 s, shuffle 38.03 -> 8.73 GB, spill 29.59 -> 2.40 GB, read 5.96 -> 5.96 GB, longest task 115 -> 42 s, peak JVM execution memory of a task 1007 -> 918 MB; with hot keys, at 1 GB of input CPU 983 -> 696 s, shuffle 6.76 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -17,6 +17,7 @@ TABLES = (
     "score_history", "air_feed", "forecast_feed", "pollen_feed", "stations", "segment_guide",
 )
 PREVIEW_ROWS = 5
+HASH_BYTES = 32
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -25,13 +26,16 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def _digest(field: T.StructField) -> Column:
-    """The same for equal values only, and short for long texts; null for missing values."""
+    """The same for equal values only, and at most as long as a hash; null for missing values.
+
+    Shorter texts stand for themselves, so they can't meet the hash of a long one.
+    """
     value = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         # Adding 0 turns -0.0 into 0.0.
         value = F.when(~F.isnan(value), value + F.lit(0.0))
     text = F.to_json(value) if isinstance(field.dataType, T.ArrayType) else value.cast("string")
-    return F.sha2(text, 256)
+    return F.when(F.octet_length(text) < HASH_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 8 * HASH_BYTES)))
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
     fields = list(enumerate(table.schema, 1))
     names = table.sparkSession.createDataFrame([(i, f.name) for i, f in fields], "position int, column string")
-    values = table.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), _digest(f).alias("value")) for i, f in fields])))
+    digests = table.select(*[_digest(f).alias(str(i)) for i, f in fields])
+    values = digests.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), F.col(str(i)).alias("value")) for i, _ in fields])))
     counts = values.groupBy("position", "value").agg(F.count("*").alias("n"))
     known = F.col("value").isNotNull()
     found = counts.groupBy("position").agg(
