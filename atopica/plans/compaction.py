@@ -13,17 +13,23 @@ from atopica.plans.common import output_dir, store
 from atopica.sources.tables import read_table
 
 RETRY_SECONDS = 10
+MEASURES = ("pm10", "pm25", "humidity", "temperature")
 # Records are alike if they are equal in all of these.
-ALIKE = ("user_id", "segment", *SCORE_COLUMNS, "pm10", "pm25", "humidity", "temperature")
+ALIKE = ("user_id", "segment", *SCORE_COLUMNS, *MEASURES)
 
 
 def _chains(pieces: DataFrame, pause, within: Sequence[str] = ()) -> DataFrame:
-    """Join pieces of alike records that follow each other within ``pause``; each has its first record, last time and size."""
+    """Join pieces of alike records that follow each other within ``pause``; each has its first record, last time and size.
+
+    A chain is kept as its last piece, which knows where the chain began and how many records came before it.
+    """
     by_time = Window.partitionBy(*ALIKE, *within).orderBy("first")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.lag("last").over(by_time)
-    starts = pieces.withColumn("start", F.when(before.isNull() | (F.col("first.created_at") > before + pause), F.col("first")))
-    heads = starts.withColumn("first", F.last("start", ignorenulls=True).over(by_time))
-    return heads.groupBy(*ALIKE, *within, "first").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+    marked = pieces.withColumns({"begins": before.isNull() | (F.col("first.created_at") > before + pause), "total": F.sum("n").over(so_far)})
+    start = F.when(F.col("begins"), F.struct("first", (F.col("total") - F.col("n")).alias("earlier")))
+    known = marked.withColumns({"start": F.last(start, ignorenulls=True).over(so_far), "ends": F.lead("begins", 1, True).over(by_time)})
+    return known.where("ends").select(*ALIKE, *within, "start.first", "last", (F.col("total") - F.col("start.earlier")).alias("n"))
 
 
 def without_retries(records: DataFrame, out: str, seconds: int = RETRY_SECONDS) -> DataFrame:
@@ -33,7 +39,9 @@ def without_retries(records: DataFrame, out: str, seconds: int = RETRY_SECONDS)
     edge of their hour can go on in another; of these there are at most two per hour.
     """
     pause, hour = F.make_dt_interval(secs=F.lit(seconds)), F.make_dt_interval(hours=F.lit(1))
-    rows = records.withColumn("segment", canonical_segment("cluster_label")).select(
+    # Records with 0.0 and -0.0 are alike; adding 0 makes them one value.
+    measures = {c: F.col(c) + F.lit(0.0) for c in MEASURES}
+    rows = records.withColumns({"segment": canonical_segment("cluster_label"), **measures}).select(
         *ALIKE, F.struct("created_at", "id").alias("first"), F.col("created_at").alias("last"), F.lit(1).cast("bigint").alias("n"),
         F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"),
     )
@@ -48,7 +56,6 @@ def history_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_dir(spark, "history_compaction", out_dir)
     clean = without_retries(read_table(spark, data_dir, "score_history"), out, seconds)
     dated = clean.withColumn("created_date", F.to_date("created_at"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     # Few files per day, while a busy day is still split over several tasks.
-    dated.repartitionByRange(parts, "created_date", "id").write.mode("overwrite").partitionBy("created_date").parquet(f"{out}/history")
+    dated.hint("rebalance", F.col("created_date")).write.mode("overwrite").partitionBy("created_date").parquet(f"{out}/history")
     return spark.read.schema(dated.schema).parquet(f"{out}/history").drop("created_date")

@@ -71,6 +71,29 @@ def test_retries_are_found_across_hours_and_days(spark, tmp_path):
     assert again.count() == got.count()
 
 
+def test_alike_records_with_odd_values(spark, tmp_path):
+    at = datetime(2025, 3, 1, 12, 59, 55)
+    records = [(1, -0.0, at), (2, 0.0, at + timedelta(seconds=9)), (2, 0.0, at + timedelta(seconds=9)), (3, -0.0, at + timedelta(seconds=20)), (4, None, at), (5, None, at), (6, 0.0, None)]
+    table = spark.createDataFrame([(i, None, None, None, 2, 3, 4, pm10, None, float("nan"), 1.0, t) for i, pm10, t in records], f"id long, user_id string, cluster_label string, {SCORED}, created_at timestamp_ntz")
+    got = compaction.without_retries(table, f"{tmp_path}/out").orderBy("id").collect()
+    assert [(r.id, str(r.pm10), r.created_at, r.n_copies) for r in got] == [(1, "0.0", at, 3), (3, "0.0", at + timedelta(seconds=20), 1), (4, "None", at, 2)]
+
+
+def test_chains_are_joined_in_one_shuffle_and_a_small_day_is_one_file(spark, tmp_path, capsys):
+    at = datetime(2025, 3, 1, 12)
+    rows = [(i, f"u{i % 7}", "respiratory", 1, 2, 3, 4, 5.0, 6.0, 7.0, 8.0, at + timedelta(minutes=i)) for i in range(500)]
+    table = spark.createDataFrame(rows, f"id long, user_id string, cluster_label string, {SCORED}, created_at timestamp_ntz")
+    pieces = table.withColumnRenamed("cluster_label", "segment").select(
+        *compaction.ALIKE, F.struct("created_at", "id").alias("first"), F.col("created_at").alias("last"), F.lit(1).cast("bigint").alias("n"))
+    compaction._chains(pieces, F.expr("INTERVAL '10' SECOND")).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+    table.write.parquet(f"{tmp_path}/score_history.parquet")
+    compaction.history_compaction(spark, str(tmp_path), f"{tmp_path}/out")
+    days = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "out/history").glob("created_date=*")}
+    assert days == {"created_date=2025-03-01": 1}
+
+
 def test_drift_is_the_greatest_distance_between_distributions(spark):
     rng = random.Random(7)
     asked = [(date(2025, 1 + i % 2, 1), *[float(rng.randrange(6)) for _ in CLIN8]) for i in range(60)]
