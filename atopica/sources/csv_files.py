diary_csv_import: read large CSV files once, not again for their headers

Symptom: diary_csv_import read every CSV file twice, 5.8 million rows for 1.5 million in the three tables.
Evidence: to find the order of a file's columns, all its lines were split and compared with the column names. For the diary that stage was the costliest of the query, 12 task seconds against 6 for loading the rows.
Fix: a file of 4 MB or more is read only up to its header, by a small job of its own; smaller files still share one scan. File names with spaces or percent signs, which failed before, now load.
Effect: at 1 GB of input CPU 642 -> 399 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.06 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 34 MB; at 6 GB of input CPU 2748 -> 1340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 33.55 -> 18.50 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 453 -> 34 MB; with hot keys, at 1 GB of input CPU 615 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.05 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 34 MB.

@@ -6,6 +6,10 @@ Quoted texts come back unchanged, line breaks included, so one file is read by o
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +17,43 @@ from atopica.functions.numbers import nan_to_null
 from atopica.sources.tables import SCHEMAS
 
 FORMAT = {"quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Bytes that take about as long to read as a job takes to start.
+LARGE_FILE = 4 << 20
+JOBS_AT_ONCE = 8
 
 
-def header_orders(spark: SparkSession, path: str, names: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below ``path`` by the order of their columns. A header is a file's first line that holds all ``names``;
-    files without one stand under ``()``."""
+def _lines(spark: SparkSession, files: str | list[str], names: list[str]) -> DataFrame:
+    """The lines of text files as lists of column names; ``complete`` are those that hold all ``names``."""
     line = F.regexp_replace("value", r'^\x{FEFF}|["\r]', "")
     columns = F.transform(F.split(line, ","), lambda c: F.lower(F.trim(c)))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), columns.alias("columns"), F.monotonically_increasing_id().alias("at"))
     complete = F.size(F.array_except(F.lit(names), "columns")) == 0
-    headers = lines.groupBy("file").agg(F.min_by("columns", F.when(complete, F.col("at"))).alias("columns"))
-    orders = headers.groupBy("columns").agg(F.collect_list("file").alias("files")).collect()
-    return {tuple(r["columns"] or ()): r["files"] for r in orders}
+    return spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), columns.alias("columns")).withColumn("complete", complete)
+
+
+def header_orders(spark: SparkSession, path: str, names: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by the order of their columns. A header is a file's first line that holds all ``names``;
+    files without one stand under ``()``.
+
+    A large file is read up to its header only, by a job of its own. Small files are read together, as a job for each would cost more.
+    """
+    found = spark.read.format("binaryFile").load(path).select("path", "length").collect()
+    small, large = [r.path for r in found if r.length < LARGE_FILE], [r.path for r in found if r.length >= LARGE_FILE]
+
+    def header(file: str) -> tuple[str, list[str] | None]:
+        first = _lines(spark, file, names).where("complete").select("columns").first()
+        return file, first and first["columns"]
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        headers = list(pool.map(inheritable_thread_target(spark)(header), large))
+    if small:
+        lines = _lines(spark, small, names).withColumn("at", F.monotonically_increasing_id())
+        firsts = lines.groupBy("file").agg(F.min_by("columns", F.when(F.col("complete"), F.col("at")))).collect()
+        # Spark gives the paths of rows in URL form.
+        headers += [(unquote(file), columns) for file, columns in firsts]
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for file, columns in headers:
+        orders.setdefault(tuple(columns or ()), []).append(file)
+    return orders
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 
 from atopica.operators import clustering
 from atopica.operators.quantiles import exact_quantiles
-from atopica.sources.csv_files import read_csv_table
+from atopica.sources import csv_files
+from atopica.sources.csv_files import header_orders, read_csv_table
 
 
 def test_quantiles_equal_pandas(spark):
@@ -59,12 +63,15 @@ def test_few_rows_fill_few_clusters(spark):
         clustering.fit_kmeans(df.limit(0), "v", [(2, 0)])
 
 
-def test_csv_files_with_different_column_orders(spark, tmp_path):
+@pytest.mark.parametrize("large", [1, 1 << 20])
+def test_csv_files_with_different_column_orders(spark, tmp_path, monkeypatch, large):
+    monkeypatch.setattr(csv_files, "LARGE_FILE", large)
     # Made-up diary rows with text that is hard to quote.
-    first = ' User_ID ,DATE,entry_id,nasal_discharge,nasal_congestion,sneezing,eye_itching,medication,notes,logged_at\nu1,2025-01-02,1,1.5,,NaN,3," a, ""b"" \\ \nc\r\nd ","",2025-01-02 03:04:05.000006\n'
+    first = '\n User_ID ,DATE,entry_id,nasal_discharge,nasal_congestion,sneezing,eye_itching,medication,notes,logged_at\nu1,2025-01-02,1,1.5,,NaN,3," a, ""b"" \\ \nc\r\nd ","",2025-01-02 03:04:05.000006\n'
     second = 'notes,logged_at,entry_id,date,user_id,nasal_discharge,nasal_congestion,sneezing,eye_itching,medication,extra\nσ😀,,2,2025-01-03,u2,0,1,2,3,,x\n'
-    (tmp_path / "a.csv").write_bytes(first.encode())
+    (tmp_path / "a 1%20.csv").write_bytes(first.encode())
     (tmp_path / "b.csv").write_bytes(second.encode())
+    (tmp_path / "empty.csv").touch()
     rows = read_csv_table(spark, str(tmp_path), "diary").orderBy("entry_id").collect()
     assert [r["medication"] for r in rows] == [' a, "b" \\ \nc\r\nd ', None]
     assert [r["notes"] for r in rows] == [None, "σ😀"]
@@ -72,3 +79,12 @@ def test_csv_files_with_different_column_orders(spark, tmp_path):
     (tmp_path / "c.csv").write_text("entry_id,date\n1,2025-01-01\n")
     with pytest.raises(ValueError, match="c.csv"):
         read_csv_table(spark, str(tmp_path), "diary")
+
+
+def test_large_files_are_read_up_to_their_header(spark, tmp_path):
+    # A made-up compressed file that breaks off, so reading all of it fails.
+    rng = random.Random(1)
+    lines = ["B, a ", *[rng.randbytes(60).hex() for _ in range(100_000)]]
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode(), 1)[: 5 << 20])
+    [(columns, files)] = header_orders(spark, str(tmp_path), ["a", "b"]).items()
+    assert columns == ("b", "a") and [f.rpartition("/")[2] for f in files] == ["a.csv.gz"]
